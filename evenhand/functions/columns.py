@@ -54,12 +54,12 @@ def clean_score(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column | str, den: Column | str) -> Column:
     """num / den in doubles; null when den is 0."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
+    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def ratio_or_zero(num: Column, den: Column) -> Column:
+def ratio_or_zero(num: Column | str, den: Column | str) -> Column:
     """num / den in doubles; 0 when den is 0."""
     return F.coalesce(ratio(num, den), F.lit(0.0))
 
