@@ -1,11 +1,14 @@
 """Column builders used across operators."""
 
 from evenhand.functions.columns import (
+    FAVOURABLE_INCOME,
+    MICROS_PER_DAY,
     THRESHOLD_GRID,
+    UNFAVOURABLE_INCOME,
     clean_income,
     clean_score,
-    count_below,
     count_at_or_below,
+    count_below,
     gender_priv,
     grid_value,
     income_label,
@@ -17,11 +20,14 @@ from evenhand.functions.columns import (
 )
 
 __all__ = [
+    "FAVOURABLE_INCOME",
+    "MICROS_PER_DAY",
     "THRESHOLD_GRID",
+    "UNFAVOURABLE_INCOME",
     "clean_income",
     "clean_score",
-    "count_below",
     "count_at_or_below",
+    "count_below",
     "gender_priv",
     "grid_value",
     "income_label",

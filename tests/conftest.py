@@ -46,3 +46,15 @@ def duck(root):
     con = duck_views(root)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    con = duck_views(odd_root)
+    yield con
+    con.close()
