@@ -16,6 +16,7 @@ from evenhand.operators.audit import income_audit_rows
 from evenhand.session import scratch_folder
 from evenhand.sources import ingest, read_table
 from evenhand.sources.sinks import merge_score_batches, write_partitioned
+from evenhand.streaming.monitor import score_stream, start_monitor
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -147,3 +148,32 @@ SELECT model_id, record_id, score_id, dataset, split, score, predicted_label, ba
 FROM model_scores
 QUALIFY row_number() OVER (PARTITION BY model_id, record_id ORDER BY scored_at DESC, score_id DESC) = 1
 """
+
+
+# ---------------------------------------------------------------- stream monitor
+
+def score_stream_monitor(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the running-counts monitor over the score table read as a stream until
+    it has consumed what is there, then return the counts table."""
+    path = _out(spark, out_dir, "score-monitor")
+    schema = read_table(spark, root, "model_scores").schema
+    stream = score_stream(spark, root, "model_scores*.parquet", schema)
+    query = start_monitor(spark, stream, read_table(spark, root, "census_income"),
+                          f"{path}/counts", f"{path}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{path}/counts")
+
+
+SCORE_STREAM_MONITOR_SQL = """
+WITH s AS (SELECT DISTINCT * FROM model_scores WHERE dataset = 'income'),
+r AS (SELECT s.model_id, s.predicted_label AS p,
+             CASE WHEN trim(replace(c.income, '.', '')) = '>50K' THEN 1
+                  WHEN trim(replace(c.income, '.', '')) = '<=50K' THEN 0 END AS label,
+             CASE WHEN lower(trim(c.gender)) = 'male' THEN 1 WHEN lower(trim(c.gender)) = 'female' THEN 0 END AS priv
+      FROM s JOIN census_income c ON c.person_id = s.record_id)
+SELECT model_id, priv, CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(label = 1 AND p = 1) AS BIGINT) AS tp, CAST(count_if(label = 0 AND p = 1) AS BIGINT) AS fp,
+       CAST(count_if(label = 0 AND p = 0) AS BIGINT) AS tn, CAST(count_if(label = 1 AND p = 0) AS BIGINT) AS fn,
+       count_if(p = 1) / count(*) AS selection_rate
+FROM r WHERE label IS NOT NULL AND priv IS NOT NULL AND p IS NOT NULL GROUP BY ALL
+"""
