@@ -341,3 +341,106 @@ def network_probability(net: Network, x_col: str):
         return pd.Series(_sigmoid(np.maximum(x @ w1 + b1, 0.0) @ w2 + b2))
 
     return prob(F.col(x_col))
+
+
+# ---------------------------------------------------------------- many linear fits in one pass
+
+LOSSES = ("squared_hinge", "logistic")
+
+
+def _loss_grad_hess(kind: str, x: np.ndarray, y01: np.ndarray, beta: np.ndarray):
+    """Summed loss, gradient and Hessian of one linear model over rows ``x``."""
+    z = x @ beta
+    if kind == "logistic":
+        p = 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
+        loss = np.sum(np.logaddexp(0.0, z) - y01 * z)
+        return loss, x.T @ (p - y01), (x.T * (p * (1 - p))) @ x
+    y = 2.0 * y01 - 1.0
+    slack = 1.0 - y * z
+    act = slack > 0
+    return np.sum(slack[act] ** 2), -2.0 * (x[act].T @ (slack[act] * y[act])), 2.0 * (x[act].T @ x[act])
+
+
+def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds: int, cs: Sequence[float],
+                    kind: str, width: int, iters: int = 30) -> dict[tuple[int, float], np.ndarray]:
+    """Fit ``0.5 ||w||^2 + C * sum loss`` for every (held-out fold, C) at once,
+    fold ``-1`` meaning all rows, by trust-region Newton steps.
+
+    Each pass evaluates loss, gradient and Hessian of all candidates on their
+    training rows in one Spark job, so the whole grid costs ``iters`` jobs
+    rather than that many per candidate. Returns coefficients (intercept last)."""
+    keys = [(f, c) for f in [*range(folds), -1] for c in cs]
+    d = width + 1
+    k_n = len(keys)
+    per = 1 + d + d * d
+    beta = {k: np.zeros(d) for k in keys}
+    radius = {k: 10.0 for k in keys}
+    prev = {}
+
+    def evaluate(current):
+        def fn(pdf):
+            x = np.hstack([np.stack(pdf[x_col].to_numpy()), np.ones((len(pdf), 1))])
+            y = pdf[label].to_numpy(dtype=float)
+            fold = pdf[fold_col].to_numpy()
+            out = np.zeros(k_n * per)
+            for j, (f, c) in enumerate(keys):
+                mask = fold != f if f >= 0 else np.ones(len(pdf), dtype=bool)
+                loss, g, h = _loss_grad_hess(kind, x[mask], y[mask], current[(f, c)])
+                out[j * per:(j + 1) * per] = np.concatenate([[loss], g, h.ravel()])
+            return out
+
+        s = partition_sums(df, [x_col, label, fold_col], k_n * per, fn)
+        return {k: s[j * per:(j + 1) * per] for j, k in enumerate(keys)}
+
+    pen = np.append(np.ones(width), 0.0)
+    for _ in range(iters):
+        stats = evaluate(beta)
+        new_beta = {}
+        for f, c in keys:
+            k = (f, c)
+            st = stats[k]
+            obj = 0.5 * np.sum(pen * beta[k] ** 2) + c * st[0]
+            if k in prev and obj > prev[k][0]:
+                radius[k] /= 4.0
+                obj, st, b0 = prev[k]
+            else:
+                radius[k] = min(radius[k] * 2.0, 1e6)
+                b0 = beta[k]
+                prev[k] = (obj, st, b0)
+            g = pen * b0 + c * st[1:1 + d]
+            h = np.diag(pen + 1e-9) + c * st[1 + d:].reshape(d, d)
+            step = np.linalg.solve(h, -g)
+            norm = np.linalg.norm(step)
+            if norm > radius[k]:
+                step *= radius[k] / norm
+            new_beta[k] = b0 + step
+        beta = new_beta
+    stats = evaluate(beta)
+    out = {}
+    for f, c in keys:
+        k = (f, c)
+        obj = 0.5 * np.sum(pen * beta[k] ** 2) + c * stats[k][0]
+        out[k] = beta[k] if k not in prev or obj <= prev[k][0] else prev[k][2]
+    return out
+
+
+def held_out_accuracy(df: DataFrame, x_col: str, label: str, fold_col: str, models: dict,
+                      kind: str) -> dict[tuple[int, float], float]:
+    """Accuracy of each (fold, C) model on the rows of its held-out fold."""
+    keys = [k for k in models if k[0] >= 0]
+    size = 2 * len(keys)
+
+    def fn(pdf):
+        x = np.hstack([np.stack(pdf[x_col].to_numpy()), np.ones((len(pdf), 1))])
+        y = pdf[label].to_numpy(dtype=float)
+        fold = pdf[fold_col].to_numpy()
+        out = np.zeros(size)
+        for j, k in enumerate(keys):
+            mask = fold == k[0]
+            pred = (x[mask] @ models[k] > 0).astype(float)
+            out[2 * j] = np.sum(pred == y[mask])
+            out[2 * j + 1] = np.sum(mask)
+        return out
+
+    s = partition_sums(df, [x_col, label, fold_col], size, fn)
+    return {k: (s[2 * j] / s[2 * j + 1] if s[2 * j + 1] else float("nan")) for j, k in enumerate(keys)}
