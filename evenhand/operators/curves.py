@@ -38,10 +38,12 @@ def _bucket_of(bounds: Column, size: int, x: Column, lo: int, hi: int) -> Column
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same key whose ``order``
     is at or above this row's. ``order`` must be distinct within a key (aggregate
-    to distinct values first).
+    to distinct values first), unless ``tiebreak`` columns make ``(order,
+    *tiebreak)`` distinct: equal ``order`` values share a bucket, so the window
+    inside it settles their order.
 
     The key's rows are split at ``buckets - 1`` approximate quantiles of
     ``order``; the bucket table (keys x buckets rows) carries the offsets, and the
@@ -61,7 +63,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     offsets = totals.select(*keys, "_bucket", *[
         F.coalesce(F.sum(f"_tot_{v}").over(above), F.lit(0)).alias(f"_off_{v}") for v in values])
 
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col(order).desc()).rowsBetween(
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(
+        F.col(order).desc(), *[F.col(t).desc() for t in tiebreak]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = placed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
     out = local.join(offsets, [*keys, "_bucket"], "inner")
@@ -71,6 +74,28 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
     )
 
 
+def number_rows(df: DataFrame, segments: Sequence[str], order: str, out: str = "row_number",
+                tiebreak: Sequence[str] = (), max_segments: int = 100_000) -> DataFrame:
+    """Add ``out``: 1..n over the whole table in the order of ``(*segments, order,
+    *tiebreak)``, which must be distinct and non-null in ``segments``.
+
+    No window spans the table: ranks inside each segment come from
+    ``running_totals``, and each segment is offset by the sizes of the segments
+    before it, a window over the table of segments (one row each, checked
+    against ``max_segments`` so it stays a small single task)."""
+    segments = list(segments)
+    keyed = df.withColumn("_one", F.lit(1))
+    sizes = keyed.groupBy(*segments).agg(F.count(F.lit(1)).alias("_n"))
+    if sizes.count() > max_segments:
+        raise ValueError(f"more than {max_segments} segments; number with coarser segments")
+    before = Window.orderBy(*segments).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*segments, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cum = running_totals(keyed, segments, order, ["_one"], tiebreak=tiebreak)
+    placed = cum.join(F.broadcast(offsets), segments, "inner")
+    number = (F.col("_off") + F.col("_n") - F.col("cum__one") + 1).cast("bigint")
+    return placed.select(*[F.col(c) for c in df.columns], number.alias(out))
+
+
 def score_label_counts(scored: DataFrame, keys: Sequence[str], score: str = "score",
                        label: str = "label") -> DataFrame:
     """Rows per key and distinct score: ``pos`` (label 1) and ``neg`` (label 0)."""

@@ -98,9 +98,10 @@ def parse_credit_lines(lines: DataFrame) -> Parsed:
     return _split_outcome(df, ["file_name", "line_no", *CREDIT_FIELDS])
 
 
-def parse_income_lines(lines: DataFrame) -> Parsed:
+def parse_income_lines(lines: DataFrame, keep: Sequence[str] = ()) -> Parsed:
     """Income train and test lines: the '|' preamble dropped, 15 fields split by
-    ', ', integer fields parsing, and a known label once its dots are removed."""
+    ', ', integer fields parsing, and a known label once its dots are removed.
+    ``keep`` names line-table columns carried into the parsed rows."""
     income = lines.filter(F.col("file_name").startswith("income/") & ~F.col("line").startswith("|"))
     base = F.element_at(F.split(F.col("file_name"), "/"), -1)
     income = income.withColumn("source", F.when(base.startswith("train"), "train").otherwise("test"))
@@ -109,9 +110,9 @@ def parse_income_lines(lines: DataFrame) -> Parsed:
         cleaned = F.regexp_replace(typed["income"], r"\.", "")
         return [(F.coalesce(cleaned.isin(*INCOME_LABELS), F.lit(False)), "bad_label")]
 
-    df = _split_fixed(income, ", ", INCOME_FIELDS, INCOME_INTEGERS, label_check, keep=["source"])
+    df = _split_fixed(income, ", ", INCOME_FIELDS, INCOME_INTEGERS, label_check, keep=["source", *keep])
     df = df.withColumn("income", F.regexp_replace("income", r"\.", ""))
-    return _split_outcome(df, ["file_name", "line_no", "source", *INCOME_FIELDS])
+    return _split_outcome(df, ["file_name", "line_no", *keep, "source", *INCOME_FIELDS])
 
 
 def parse_csv_lines(lines: DataFrame, prefix: str, columns: Sequence[str],
