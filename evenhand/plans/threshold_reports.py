@@ -318,7 +318,10 @@ SELECT race, n, {q.div0('tp + fp', 'n')} AS selection_rate, {q.div0('fp', 'fp +
 def late_score_share(spark: SparkSession, root: str) -> DataFrame:
     """Per model and month of scoring: rows, rows loaded more than a day after
     scoring, and their share. Repeated deliveries count once."""
-    scores = read_table(spark, root, "model_scores").dropDuplicates()
+    # Rows equal in score_id are copies, so distinct over the four columns used
+    # is distinct over rows; the scan reads and the aggregate shuffles only these.
+    scores = read_table(spark, root, "model_scores").select(
+        "score_id", "model_id", "scored_at", "loaded_at").distinct()
     late = (F.unix_micros("loaded_at") - F.unix_micros("scored_at")) > F.lit(86_400_000_000)
     per = scores.groupBy("model_id", utc_month(F.col("scored_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"))
