@@ -34,6 +34,20 @@ from pyspark.sql import types as T
 
 # ---------------------------------------------------------------- distributed sums
 
+def training_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` persisted for repeated full passes, over at least ``min_partitions``
+    partitions (the session's default parallelism when not given).
+
+    Small inputs often arrive as one partition (one file, or a shuffle that
+    adaptive execution coalesced), which would run every pass as a single task;
+    those are spread round-robin first. Inputs already that wide are only
+    persisted. The caller unpersists the result after the fit."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df.persist()
+
+
 def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
                    fn: Callable[[pd.DataFrame], np.ndarray], fan_in: int = 64) -> np.ndarray:
     """Sum of ``fn(batch)`` (a vector of ``size``) over all rows of ``df``.
@@ -41,7 +55,8 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
     A tree reduction in two DataFrame stages: each task adds up its batches
     into one vector, the task vectors are summed in at most ``fan_in`` groups
     by a grouped pandas step (skipped when there are no more than ``fan_in``
-    partitions), and the driver adds the last ``fan_in`` vectors.
+    partitions), and the driver adds the last ``fan_in`` vectors, received
+    through Arrow.
     What reaches the driver is bounded by ``fan_in * size`` numbers whatever
     the number of rows or partitions."""
     cols = list(columns)
@@ -63,11 +78,12 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
     if df.rdd.getNumPartitions() > fan_in:
         grouped = parts.withColumn("g", F.pmod(F.spark_partition_id(), F.lit(fan_in))).groupBy("g")
         parts = grouped.applyInPandas(add_up, "v array<double>")
-    partial = parts.collect()
-    out = np.zeros(size)
-    for r in partial:
-        out += np.asarray(r["v"], dtype=float)
-    return out
+    # Arrow transfer: the task vectors arrive as one flat buffer, not as
+    # pickled rows (about half the time per pass for long vectors).
+    partial = parts.toArrow().column("v").combine_chunks()
+    if len(partial) == 0:
+        return np.zeros(size)
+    return np.asarray(partial.flatten(), dtype=float).reshape(len(partial), size).sum(axis=0)
 
 
 def _matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
@@ -116,9 +132,10 @@ def fit_squared_hinge(df: DataFrame, features: Sequence[str], label: str, c: flo
     stated objective."""
     features = list(features)
     p = len(features)
+    cols = [*features, label]
+    df = training_rows(df.select(*cols))
     mean, sd = _column_scale(df, features)
     penalty = np.append(1.0 / sd ** 2, 0.0)
-    cols = [*features, label]
 
     def stats(beta: np.ndarray, with_hessian: bool):
         size = 1 + (p + 1) + ((p + 1) ** 2 if with_hessian else 0)
@@ -161,6 +178,7 @@ def fit_squared_hinge(df: DataFrame, features: Sequence[str], label: str, c: flo
         beta, s, f_old = cand, s_new, f_new
         if improvement < tol:
             break
+    df.unpersist()
     w = beta[:p] / sd
     b = beta[p] - float(np.sum(beta[:p] * mean / sd))
     return LinearModel(features, w, b, it, f_old)
@@ -297,9 +315,10 @@ def train_network(df: DataFrame, x_col: str, y_col: str, a_col: str | None, weig
     n_params = net.flat().size
     with_adv = a_col is not None
     adv = np.array([0.0, 0.0, 0.0, 0.0, 1.0])
+    cols = [x_col, y_col, weight_col] + ([a_col] if with_adv else [])
+    df = training_rows(df.select(*cols))
     total_w = df.agg(F.sum(weight_col)).collect()[0][0] or 1.0
     opt_p, opt_a = Adam(n_params, lr), Adam(5, adversary_lr)
-    cols = [x_col, y_col, weight_col] + ([a_col] if with_adv else [])
     size = 1 + n_params + ((1 + n_params + 5) if with_adv else 0)
     for step in range(1, steps + 1):
         snapshot = Network(net.w1, net.b1, net.w2, net.b2)
@@ -325,6 +344,7 @@ def train_network(df: DataFrame, x_col: str, y_col: str, a_col: str | None, weig
             record["adversary_loss"] = float(loss_a)
         net.set_flat(net.flat() + opt_p.step(g_p))
         net.history.append(record)
+    df.unpersist()
     return net, (adv if with_adv else None)
 
 
@@ -361,14 +381,21 @@ def _loss_grad_hess(kind: str, x: np.ndarray, y01: np.ndarray, beta: np.ndarray)
     return np.sum(slack[act] ** 2), -2.0 * (x[act].T @ (slack[act] * y[act])), 2.0 * (x[act].T @ x[act])
 
 
+# Newton passes of the grid stop once no candidate moves by more than this,
+# relative to its coefficients.
+STEP_TOLERANCE = 1e-10
+
+
 def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds: int, cs: Sequence[float],
                     kind: str, width: int, iters: int = 30) -> dict[tuple[int, float], np.ndarray]:
     """Fit ``0.5 ||w||^2 + C * sum loss`` for every (held-out fold, C) at once,
     fold ``-1`` meaning all rows, by trust-region Newton steps.
 
     Each pass evaluates loss, gradient and Hessian of all candidates on their
-    training rows in one Spark job, so the whole grid costs ``iters`` jobs
-    rather than that many per candidate. Returns coefficients (intercept last)."""
+    training rows in one Spark job, so the whole grid costs at most ``iters``
+    jobs rather than that many per candidate; the passes stop early once every
+    candidate's step is below ``STEP_TOLERANCE``. Returns coefficients
+    (intercept last)."""
     keys = [(f, c) for f in [*range(folds), -1] for c in cs]
     d = width + 1
     k_n = len(keys)
@@ -383,9 +410,12 @@ def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds:
             y = pdf[label].to_numpy(dtype=float)
             fold = pdf[fold_col].to_numpy()
             out = np.zeros(k_n * per)
+            rows = {}
             for j, (f, c) in enumerate(keys):
-                mask = fold != f if f >= 0 else np.ones(len(pdf), dtype=bool)
-                loss, g, h = _loss_grad_hess(kind, x[mask], y[mask], current[(f, c)])
+                if f not in rows:
+                    mask = fold != f if f >= 0 else np.ones(len(pdf), dtype=bool)
+                    rows = {f: (x[mask], y[mask])}
+                loss, g, h = _loss_grad_hess(kind, *rows[f], current[(f, c)])
                 out[j * per:(j + 1) * per] = np.concatenate([[loss], g, h.ravel()])
             return out
 
@@ -396,6 +426,7 @@ def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds:
     for _ in range(iters):
         stats = evaluate(beta)
         new_beta = {}
+        largest_step = 0.0
         for f, c in keys:
             k = (f, c)
             st = stats[k]
@@ -414,7 +445,10 @@ def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds:
             if norm > radius[k]:
                 step *= radius[k] / norm
             new_beta[k] = b0 + step
+            largest_step = max(largest_step, float(np.linalg.norm(step)) / (1.0 + float(np.linalg.norm(b0))))
         beta = new_beta
+        if largest_step < STEP_TOLERANCE:
+            break
     stats = evaluate(beta)
     out = {}
     for f, c in keys:

@@ -334,6 +334,8 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     design = stratified_split(design, "case_id", "label", 0.25, SEED)
     scaled = md._scaled_inputs(design, names, design.filter(F.col("split") == "train"))
     scaled = scaled.withColumn("fold", F.pmod(F.xxhash64(F.lit(SEED), "case_id"), F.lit(FOLDS)).cast("int"))
+    # Spread once so the feature maps and every optimizer pass run in parallel.
+    scaled = learn.training_rows(scaled)
     keep = ["case_id", "label", "split", "fold"]
     sets = [("linear_svm", None, "squared_hinge"), ("logistic", None, "logistic")] + [
         ("rbf_svm", g, "squared_hinge") for g in GRID_GAMMA]
@@ -361,5 +363,6 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
             for j, r in enumerate(results)]
     for r in results:
         r[6].unpersist()
+    scaled.unpersist()
     return spark.createDataFrame(rows, "algorithm string, C double, gamma double, mean_accuracy double, "
                                        "two_std double, rank int, best boolean, test_accuracy double")
