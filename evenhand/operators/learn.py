@@ -311,41 +311,58 @@ def train_network(df: DataFrame, x_col: str, y_col: str, a_col: str | None, weig
     """Full-batch Adam on the weighted rows of ``df`` (an array feature column,
     0/1 label, 0/1 group when an adversary is used). Returns the network and
     the adversary's parameters."""
-    net = Network.init(n_inputs, hidden, seed)
-    n_params = net.flat().size
-    with_adv = a_col is not None
-    adv = np.array([0.0, 0.0, 0.0, 0.0, 1.0])
-    cols = [x_col, y_col, weight_col] + ([a_col] if with_adv else [])
+    return train_networks(df, x_col, y_col, a_col, weight_col, n_inputs, [a_col is not None], hidden=hidden,
+                          steps=steps, lr=lr, alpha=alpha, seed=seed, adversary_lr=adversary_lr)[0]
+
+
+def train_networks(df: DataFrame, x_col: str, y_col: str, a_col: str | None, weight_col: str, n_inputs: int,
+                   adversaries: Sequence[bool], hidden: int = 200, steps: int = 200, lr: float = 0.005,
+                   alpha: float = 0.1, seed: int = 42,
+                   adversary_lr: float = 0.05) -> list[tuple[Network, np.ndarray | None]]:
+    """Several networks trained side by side on the same rows, one per entry of
+    ``adversaries`` (True: against the group adversary, which needs ``a_col``).
+
+    Each step is one Spark job returning every network's gradients, so k
+    networks cost the passes of one; each network's arithmetic is exactly that
+    of training it alone."""
+    nets = [Network.init(n_inputs, hidden, seed) for _ in adversaries]
+    n_params = nets[0].flat().size
+    advs = [np.array([0.0, 0.0, 0.0, 0.0, 1.0]) for _ in adversaries]
+    sizes = [1 + n_params + ((1 + n_params + 5) if with_adv else 0) for with_adv in adversaries]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(int)
+    cols = [x_col, y_col, weight_col] + ([a_col] if any(adversaries) else [])
     df = training_rows(df.select(*cols))
     total_w = df.agg(F.sum(weight_col)).collect()[0][0] or 1.0
-    opt_p, opt_a = Adam(n_params, lr), Adam(5, adversary_lr)
-    size = 1 + n_params + ((1 + n_params + 5) if with_adv else 0)
+    opts = [(Adam(n_params, lr), Adam(5, adversary_lr)) for _ in adversaries]
     for step in range(1, steps + 1):
-        snapshot = Network(net.w1, net.b1, net.w2, net.b2)
-        adv_now = adv.copy()
+        snapshots = [(Network(n.w1, n.b1, n.w2, n.b2), a.copy()) for n, a in zip(nets, advs)]
 
-        def fn(pdf, snapshot=snapshot, adv_now=adv_now):
+        def fn(pdf, snapshots=snapshots):
             x = np.stack(pdf[x_col].to_numpy())
             y = pdf[y_col].to_numpy(dtype=float)
             w = pdf[weight_col].to_numpy(dtype=float)
-            a = pdf[a_col].to_numpy(dtype=float) if with_adv else np.zeros(len(pdf))
-            return _network_grads(snapshot, adv_now, x, y, a, w, with_adv)
-
-        s = partition_sums(df, cols, size, fn) / total_w
-        loss_p, g_p = s[0], s[1:1 + n_params]
-        record = {"step": step, "loss": float(loss_p)}
-        if with_adv:
-            off = 1 + n_params
-            loss_a, g_a = s[off], s[off + 1:off + 1 + n_params]
-            g_adv = s[off + 1 + n_params:]
-            unit = g_a / (np.linalg.norm(g_a) + 1e-12)
-            g_p = g_p - (g_p @ unit) * unit - alpha * g_a
-            adv = adv + opt_a.step(g_adv)
-            record["adversary_loss"] = float(loss_a)
-        net.set_flat(net.flat() + opt_p.step(g_p))
-        net.history.append(record)
+            a = pdf[a_col].to_numpy(dtype=float) if any(adversaries) else np.zeros(len(pdf))
+            return np.concatenate([_network_grads(net, adv, x, y, a, w, with_adv)
+                                   for (net, adv), with_adv in zip(snapshots, adversaries)])
+
+        everything = partition_sums(df, cols, int(offsets[-1]), fn) / total_w
+        for j, with_adv in enumerate(adversaries):
+            s = everything[offsets[j]:offsets[j + 1]]
+            net, (opt_p, opt_a) = nets[j], opts[j]
+            loss_p, g_p = s[0], s[1:1 + n_params]
+            record = {"step": step, "loss": float(loss_p)}
+            if with_adv:
+                off = 1 + n_params
+                loss_a, g_a = s[off], s[off + 1:off + 1 + n_params]
+                g_adv = s[off + 1 + n_params:]
+                unit = g_a / (np.linalg.norm(g_a) + 1e-12)
+                g_p = g_p - (g_p @ unit) * unit - alpha * g_a
+                advs[j] = advs[j] + opt_a.step(g_adv)
+                record["adversary_loss"] = float(loss_a)
+            net.set_flat(net.flat() + opt_p.step(g_p))
+            net.history.append(record)
     df.unpersist()
-    return net, (adv if with_adv else None)
+    return [(net, (adv if with_adv else None)) for net, adv, with_adv in zip(nets, advs, adversaries)]
 
 
 def network_probability(net: Network, x_col: str):

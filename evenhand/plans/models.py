@@ -210,21 +210,30 @@ def _scaled_matrix(rows: DataFrame, scale: np.ndarray) -> DataFrame:
     return rows.withColumn("xs", F.transform("x", lambda v, i: v / s[i]))
 
 
-def fit_income_network(spark: SparkSession, root: str, adversary: bool, steps: int = NETWORK_STEPS,
-                       hidden: int = NETWORK_HIDDEN, alpha: float = ADVERSARY_WEIGHT):
-    """Network trained on train rows (features divided by their train maximum),
-    with or without the adversary; returns (network, scale, scored rows of all
-    sources with probability and prediction)."""
+def fit_income_networks(spark: SparkSession, root: str, adversaries: Sequence[bool],
+                        steps: int = NETWORK_STEPS, hidden: int = NETWORK_HIDDEN, alpha: float = ADVERSARY_WEIGHT):
+    """Networks trained together on train rows (features divided by their train
+    maximum), one per entry of ``adversaries`` (with the sex adversary or
+    without); returns (network, scale, scored rows of all sources with
+    probability and prediction) for each."""
     rows = encoded_rows(spark, root)
     train = rows.filter(F.col("source") == "train")
     scale = _max_abs(train)
-    train_x = _scaled_matrix(train, scale).select("xs", "y", "a", "w").persist()
-    net, _ = learn.train_network(train_x, "xs", "y", "a" if adversary else None, "w", MATRIX_WIDTH,
-                                 hidden=hidden, steps=steps, alpha=alpha, seed=SEED)
-    train_x.unpersist()
-    scored = _scaled_matrix(rows, scale).withColumn("probability", learn.network_probability(net, "xs"))
-    scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).drop("xs")
-    return net, scale, scored
+    train_x = _scaled_matrix(train, scale).select("xs", "y", "a", "w")
+    fitted = learn.train_networks(train_x, "xs", "y", "a", "w", MATRIX_WIDTH, list(adversaries),
+                                  hidden=hidden, steps=steps, alpha=alpha, seed=SEED)
+    out = []
+    for net, _ in fitted:
+        scored = _scaled_matrix(rows, scale).withColumn("probability", learn.network_probability(net, "xs"))
+        scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int")).drop("xs")
+        out.append((net, scale, scored))
+    return out
+
+
+def fit_income_network(spark: SparkSession, root: str, adversary: bool, steps: int = NETWORK_STEPS,
+                       hidden: int = NETWORK_HIDDEN, alpha: float = ADVERSARY_WEIGHT):
+    """One network, with or without the adversary; see ``fit_income_networks``."""
+    return fit_income_networks(spark, root, [adversary], steps, hidden, alpha)[0]
 
 
 def _network_report(scored: DataFrame) -> DataFrame:
@@ -256,8 +265,9 @@ def adversarial_debiasing(spark: SparkSession, root: str) -> DataFrame:
 def adversarial_mitigation(spark: SparkSession, root: str) -> DataFrame:
     """Plain and adversarial networks side by side: train and test mean
     difference, and test accuracy and fairness metrics, for both."""
-    plain = plain_network(spark, root)
-    debiased = adversarial_debiasing(spark, root)
+    (_, _, plain_rows), (_, _, debiased_rows) = fit_income_networks(spark, root, [False, True])
+    plain = _network_report(plain_rows).withColumn("model", F.lit("plain"))
+    debiased = _network_report(debiased_rows).withColumn("model", F.lit("adversarial"))
     return plain.unionByName(debiased).select("model", "source", "n", "accuracy", "mean_difference",
                                               "disparate_impact", "equal_opportunity_difference",
                                               "average_odds_difference", "theil_index")

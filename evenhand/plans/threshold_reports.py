@@ -10,7 +10,7 @@ state the results in DuckDB SQL over the tables registered as views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions import THRESHOLD_GRID, norm, ratio, utc_month
@@ -190,12 +190,21 @@ QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY balanced_accuracy DESC
 
 def tradeoff_rows(scored: DataFrame, grid=THRESHOLD_GRID) -> DataFrame:
     """Per model and grid point on the test rows: balanced accuracy and the five
-    fairness metrics of ``score > t``, with ``chosen`` marking the point picked on
-    the validation rows."""
-    test = scored.filter(F.col("split") == "test")
-    cells = curves.grid_cells(test, ["model_id"], grid, strict=True, group="priv")
+    fairness metrics of ``score > t``, with ``chosen`` marking the point of best
+    validation balanced accuracy (lowest point on ties).
+
+    Test and validation cells come from one aggregation keyed by split, so the
+    score rows are read once; the validation pick is a window over each model's
+    cells (two splits x the grid, a few hundred rows), after which only the
+    test cells are kept."""
+    both = scored.filter(F.col("split").isin("test", "valid"))
+    cells = curves.grid_cells(both, ["model_id", "split"], grid, strict=True, group="priv")
+    valid_point = F.when((F.col("split") == "valid") & m.both_labels(),
+                         F.struct(m.balanced_accuracy().alias("ba"), (-F.col("i")).alias("neg_i")))
+    picked = cells.withColumn("_best", F.max(valid_point).over(Window.partitionBy("model_id")))
+    test = picked.filter(F.col("split") == "test")
     di = m.disparate_impact()
-    metrics = _with_threshold(cells, grid).select(
+    return _with_threshold(test, grid).select(
         "model_id", "i", "threshold",
         m.balanced_accuracy().alias("balanced_accuracy"),
         di.alias("disparate_impact"),
@@ -204,11 +213,8 @@ def tradeoff_rows(scored: DataFrame, grid=THRESHOLD_GRID) -> DataFrame:
         m.equal_opportunity_difference().alias("equal_opportunity_difference"),
         m.statistical_parity_difference().alias("statistical_parity_difference"),
         m.theil_index().alias("theil_index"),
+        F.coalesce(F.col("i") == -F.col("_best.neg_i"), F.lit(False)).alias("chosen"),
     )
-    chosen = best_grid_point(sweep_balanced_accuracy(scored.filter(F.col("split") == "valid"), grid=grid))
-    picked = chosen.select("model_id", F.col("i").alias("chosen_i"))
-    return metrics.join(picked, "model_id", "left").withColumn(
-        "chosen", F.coalesce(F.col("i") == F.col("chosen_i"), F.lit(False))).drop("chosen_i")
 
 
 def tradeoff_curve(spark: SparkSession, root: str) -> DataFrame:

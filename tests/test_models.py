@@ -117,3 +117,18 @@ def test_network_gradients_match_finite_differences():
         lu = learn._network_grads(net, up, x, y, a, w, True)[1 + n]
         ld = learn._network_grads(net, down, x, y, a, w, True)[1 + n]
         assert abs((lu - ld) / (2 * eps) - g_adv[k]) < 1e-4
+
+
+def test_networks_trained_together_equal_networks_trained_alone(spark):
+    # Made-up rows: 300 random feature arrays, labels and groups.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 6))
+    rows = [(x[i].tolist(), float(x[i, 0] > 0), float(x[i, 1] > 0), 1.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "x array<double>, y double, a double, w double").repartition(3)
+    together = learn.train_networks(df, "x", "y", "a", "w", 6, [False, True], hidden=5, steps=4)
+    for (net, adv), with_adv in zip(together, [False, True]):
+        alone, alone_adv = learn.train_network(df, "x", "y", "a" if with_adv else None, "w", 6, hidden=5, steps=4)
+        np.testing.assert_allclose(net.flat(), alone.flat(), rtol=1e-12, atol=1e-12)
+        assert (adv is None) == (alone_adv is None)
+        if adv is not None:
+            np.testing.assert_allclose(adv, alone_adv, rtol=1e-12, atol=1e-12)
