@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions import count_at_or_below, count_below
+from evenhand.session import checkpoint_root
 
 DEFAULT_BUCKETS = 64
 
@@ -105,13 +106,24 @@ def score_label_counts(scored: DataFrame, keys: Sequence[str], score: str = "sco
     )
 
 
+def saved_counts(scored: DataFrame, keys: Sequence[str], score: str = "score",
+                 label: str = "label") -> DataFrame:
+    """``score_label_counts`` computed once and saved to the shared checkpoint
+    folder. The running totals read the counts in several branches (quantile
+    bounds, bucket totals, the rows themselves, key sums), each pruned to other
+    columns, so without the save every branch would re-read and re-aggregate
+    the score rows."""
+    checkpoint_root(scored.sparkSession)
+    return score_label_counts(scored, keys, score, label).checkpoint()
+
+
 def roc_points(scored: DataFrame, keys: Sequence[str], score: str = "score",
                label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every ROC point per key: for each distinct score t, tp and fp of the rule
     ``score >= t``, with tpr and fpr, plus the key's positives ``p`` and negatives
     ``n_neg``. Keys lacking either label give no rows; no point is thinned or added."""
     keys = list(keys)
-    counts = score_label_counts(scored, keys, score, label)
+    counts = saved_counts(scored, keys, score, label)
     sums = counts.groupBy(*keys).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n_neg"))
     cum = running_totals(counts, keys, score, ["pos", "neg"], buckets)
     return cum.join(sums.filter((F.col("p") > 0) & (F.col("n_neg") > 0)), keys, "inner").select(
@@ -128,7 +140,7 @@ def threshold_for_tpr(scored: DataFrame, keys: Sequence[str], target: float, sco
     reaches a true positive rate of at least ``target``, and that rate. Both are
     null when no score reaches it or the key has no positive row."""
     keys = list(keys)
-    counts = score_label_counts(scored, keys, score, label)
+    counts = saved_counts(scored, keys, score, label)
     sums = counts.groupBy(*keys).agg(F.sum("pos").alias("p"))
     cum = running_totals(counts, keys, score, ["pos"], buckets).join(sums, keys, "inner")
     rate = F.try_divide(F.col("cum_pos").cast("double"), F.col("p").cast("double"))
