@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -475,6 +475,37 @@ def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds:
     return out
 
 
+def fit_array_newton(df: DataFrame, x_col: str, label: str, c: float, kind: str, width: int,
+                     max_iter: int = 100) -> np.ndarray:
+    """Minimize ``0.5 ||w||^2 + c * sum loss`` (``kind`` 'logistic' or
+    'squared_hinge', intercept unpenalized) over an array feature column of
+    ``width`` values, with the trust-region Newton passes of ``fit_linear_grid``.
+    Returns the coefficients, intercept last."""
+    rows = training_rows(df.select(F.col(x_col).alias("_x"), F.col(label).cast("double").alias("_y"),
+                                   F.lit(0).alias("_fold")))
+    beta = fit_linear_grid(rows, "_x", "_y", "_fold", 0, [c], kind, width, max_iter)[(-1, c)]
+    rows.unpersist()
+    return beta
+
+
+def linear_margin(x_col: str, beta: np.ndarray) -> Column:
+    """``x . w + b`` for an array column, with ``beta = [w..., b]``."""
+    w = F.array(*[F.lit(float(v)) for v in beta[:-1]])
+    products = F.zip_with(F.col(x_col), w, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + F.lit(float(beta[-1]))
+
+
+def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
+                        max_iter: int = 100) -> LinearModel:
+    """Minimize ``0.5 ||w||^2 + c * sum logloss`` (intercept unpenalized) by
+    Newton passes: a few passes where quasi-Newton solvers need hundreds on
+    wide, weakly regularized inputs."""
+    features = list(features)
+    arrays = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("_xs"), label)
+    beta = fit_array_newton(arrays, "_xs", label, c, "logistic", len(features), max_iter)
+    return LinearModel(features, beta[:-1], float(beta[-1]))
+
+
 def held_out_accuracy(df: DataFrame, x_col: str, label: str, fold_col: str, models: dict,
                       kind: str) -> dict[tuple[int, float], float]:
     """Accuracy of each (fold, C) model on the rows of its held-out fold."""

@@ -10,11 +10,11 @@ averages the loss over the weight where ``C`` multiplies its sum.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +105,31 @@ def _scaled_inputs(design: DataFrame, names: Sequence[str], fit_on: DataFrame) -
     return design.select(*[c for c in design.columns if c not in names], *cols)
 
 
+@dataclass(frozen=True)
+class RbfSvm:
+    """A linear SVM on random Fourier features: the feature map and the
+    coefficients on its outputs (intercept last)."""
+
+    rff: learn.RandomFourierFeatures
+    beta: np.ndarray
+
+    def predict(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """``keep`` columns and the 0/1 ``prediction`` (margin above 0)."""
+        z = self.rff.transform(df, inputs, keep)
+        return z.select(*keep, (learn.linear_margin("features", self.beta) > 0).cast("int").alias("prediction"))
+
+
 def fit_rbf_svm(train: DataFrame, inputs: Sequence[str], keep: Sequence[str], gamma: float = RBF_GAMMA,
-                c: float = SVM_C, n_features: int = RANDOM_FEATURES, seed: int = SEED, label: str = "label"):
-    """Hinge-loss SVM on random Fourier features approximating the RBF kernel."""
+                c: float = SVM_C, n_features: int = RANDOM_FEATURES, seed: int = SEED,
+                label: str = "label") -> RbfSvm:
+    """Squared-hinge SVM on random Fourier features approximating the RBF kernel
+    (the loss of the linear SVM and the grid search), fitted by Newton passes."""
     rff = learn.RandomFourierFeatures.draw(len(inputs), n_features, gamma, seed)
-    z = rff.transform(train, inputs, keep).withColumn("features", array_to_vector("features"))
-    svc = LinearSVC(featuresCol="features", labelCol=label, regParam=_reg_param(train, c),
-                    maxIter=200, tol=1e-8, standardization=False)
-    return rff, svc.fit(z)
+    base = learn.training_rows(train.select(*inputs, *[k for k in keep if k not in inputs]))
+    z = rff.transform(base, inputs, keep)
+    beta = learn.fit_array_newton(z, "features", label, c, "squared_hinge", n_features)
+    base.unpersist()
+    return RbfSvm(rff, beta)
 
 
 def rbf_svm(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +139,8 @@ def rbf_svm(spark: SparkSession, root: str) -> DataFrame:
     train_rows = design.filter(F.col("source") == "train")
     scaled = _scaled_inputs(design, names, train_rows)
     keep = ["person_id", "source", "label", "priv"]
-    rff, model = fit_rbf_svm(scaled.filter(F.col("source") == "train"), names, keep)
-    z = rff.transform(scaled, names, keep).withColumn("features", array_to_vector("features"))
-    pred = model.transform(z).withColumn("prediction", F.col("prediction").cast("int"))
+    model = fit_rbf_svm(scaled.filter(F.col("source") == "train"), names, keep)
+    pred = model.predict(scaled, names, keep)
     return pred.groupBy("source").agg(
         F.count(F.lit(1)).alias("n"),
         ratio(F.count_if(F.col("prediction") == F.col("label")), F.count(F.lit(1))).alias("accuracy"),

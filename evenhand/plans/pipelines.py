@@ -9,7 +9,7 @@ record id, so every run sees the same rows.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -288,12 +288,12 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     test = design.filter(F.col("source") == "test")
     svm = learn.fit_squared_hinge(train, names, "label", md.SVM_C)
     svm_pred = test.withColumn("prediction", (svm.margin() > 0).cast("int"))
-    logit = md.fit_logistic(train, names, c=md.LOGISTIC_C)
-    logit_pred = _scored_with(logit, test, names).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+    # Newton passes: on these 113 weakly regularized columns L-BFGS needs about
+    # 300 passes for the same minimum.
+    logit = learn.fit_logistic_newton(train, names, "label", md.LOGISTIC_C)
+    logit_pred = test.withColumn("prediction", (logit.margin() > 0).cast("int"))
     keep = ["row_id", "source", "label", "priv"]
-    rff, rbf = md.fit_rbf_svm(train, names, keep)
-    z = rff.transform(test, names, keep).withColumn("features", array_to_vector("features"))
-    rbf_pred = rbf.transform(z).withColumn("prediction", F.col("prediction").cast("int"))
+    rbf_pred = md.fit_rbf_svm(train, names, keep).predict(test, names, keep)
     train.unpersist()
     return (_accuracy_and_gap(svm_pred, "linear_svm").unionByName(_accuracy_and_gap(logit_pred, "logistic"))
             .unionByName(_accuracy_and_gap(rbf_pred, "rbf_svm")))

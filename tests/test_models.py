@@ -132,3 +132,52 @@ def test_networks_trained_together_equal_networks_trained_alone(spark):
         assert (adv is None) == (alone_adv is None)
         if adv is not None:
             np.testing.assert_allclose(adv, alone_adv, rtol=1e-12, atol=1e-12)
+
+
+def test_logistic_newton_reaches_the_minimum(spark, root):
+    x, y, names = _design_arrays(spark, root)
+    mu, sd = x.mean(0), x.std(0)
+    sd[sd == 0] = 1
+    xs = np.hstack([(x - mu) / sd, np.ones((len(x), 1))])
+
+    def gh(b):
+        p = 1 / (1 + np.exp(-(xs @ b)))
+        pen = np.append(np.ones(len(names)), 0)
+        return pen * b + 100 * xs.T @ (p - y), np.diag(pen) + 100 * (xs.T * (p * (1 - p))) @ xs
+
+    best = _newton(gh, np.zeros(xs.shape[1]))
+    design, _ = md.census_design(spark, root)
+    scaled = md._scaled_inputs(design, names, design.filter(F.col("source") == "train"))
+    model = learn.fit_logistic_newton(scaled.filter(F.col("source") == "train"), names, "label", 100.0)
+    mine = np.append(model.weights, model.intercept)
+    f_best = _logistic_objective(best, xs[:, :-1], y, 100)
+    f_mine = _logistic_objective(mine, xs[:, :-1], y, 100)
+    assert (f_mine - f_best) / f_best < 1e-9
+
+
+def test_array_newton_squared_hinge_reaches_the_minimum(spark):
+    # Made-up rows: 400 random feature arrays with noisy labels.
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 5))
+    y01 = (x @ np.array([1.0, -2.0, 0.5, 0.0, 1.5]) + rng.normal(scale=1.0, size=400) > 0).astype(float)
+    df = spark.createDataFrame([(x[i].tolist(), float(y01[i])) for i in range(400)], "x array<double>, y double")
+    beta = learn.fit_array_newton(df, "x", "y", 2.0, "squared_hinge", 5)
+    xs = np.hstack([x, np.ones((400, 1))])
+    y = 2 * y01 - 1
+    pen = np.append(np.ones(5), 0)
+
+    def objective(b):
+        slack = np.maximum(0, 1 - y * (xs @ b))
+        return 0.5 * np.sum(pen * b ** 2) + 2.0 * np.sum(slack ** 2)
+
+    def gh(b):
+        slack = 1 - y * (xs @ b)
+        act = slack > 0
+        g = pen * b - 4.0 * xs[act].T @ (slack[act] * y[act])
+        return g, np.diag(pen) + 4.0 * xs[act].T @ xs[act]
+
+    best = _newton(gh, np.zeros(6))
+    assert (objective(beta) - objective(best)) / objective(best) < 1e-9
+    # Its margin column agrees with NumPy.
+    got = np.array([r["m"] for r in df.select(learn.linear_margin("x", beta).alias("m")).collect()])
+    np.testing.assert_allclose(got, xs @ beta, rtol=1e-9, atol=1e-9)
