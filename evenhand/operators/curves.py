@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions import count_at_or_below, count_below
+from evenhand.operators.joins import MAX_BROADCAST_ROWS, join_small
 from evenhand.session import checkpoint_root
 
 DEFAULT_BUCKETS = 64
@@ -76,36 +77,26 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Seque
 
 
 def number_rows(df: DataFrame, segments: Sequence[str], order: str, out: str = "row_number",
-                tiebreak: Sequence[str] = (), max_segments: int = 100_000) -> DataFrame:
+                tiebreak: Sequence[str] = (), max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``out``: 1..n over the whole table in the order of ``(*segments, order,
     *tiebreak)``, which must be distinct and non-null in ``segments``.
 
     No window spans the table: ranks inside each segment come from
     ``running_totals``, and each segment is offset by the sizes of the segments
-    before it, a window over the table of segments (one row each, checked
-    against ``max_segments`` so it stays a small single task)."""
+    before it, a window over the table of segments (one row each). That table
+    is joined back with a size check: broadcast while small, a salted shuffle
+    join beyond."""
     segments = list(segments)
     keyed = df.withColumn("_one", F.lit(1))
     sizes = keyed.groupBy(*segments).agg(F.count(F.lit(1)).alias("_n"))
-    if sizes.count() > max_segments:
-        raise ValueError(f"more than {max_segments} segments; number with coarser segments")
     before = Window.orderBy(*segments).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*segments, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     cum = running_totals(keyed, segments, order, ["_one"], tiebreak=tiebreak)
-    placed = cum.join(F.broadcast(offsets), segments, "inner")
+    placed = join_small(cum, offsets, segments, salt_by=order, max_rows=max_broadcast_rows)
     number = (F.col("_off") + F.col("_n") - F.col("cum__one") + 1).cast("bigint")
     return placed.select(*[F.col(c) for c in df.columns], number.alias(out))
 
 
-def score_label_counts(scored: DataFrame, keys: Sequence[str], score: str = "score",
-                       label: str = "label") -> DataFrame:
-    """Rows per key and distinct score: ``pos`` (label 1) and ``neg`` (label 0)."""
-    return scored.groupBy(*keys, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"),
-    )
-
-
 def saved_counts(scored: DataFrame, keys: Sequence[str], score: str = "score",
                  label: str = "label") -> DataFrame:
     """``score_label_counts`` computed once and saved to the shared checkpoint

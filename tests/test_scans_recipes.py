@@ -98,6 +98,15 @@ def test_number_rows_with_a_hot_segment_and_ties(spark):
     assert list(expected["row_number"]) == list(range(1, 3_001))
 
 
+def test_number_rows_with_many_segments_joined_by_salt(spark):
+    # Made-up rows: 200 segments of ten rows each, numbered with the segment
+    # table over the broadcast bound so the salted join is taken.
+    df = spark.range(2_000).select((F.col("id") % 200).alias("seg"), F.col("id").alias("ord"))
+    out = number_rows(df, ["seg"], "ord", max_broadcast_rows=10).toPandas()
+    expected = out.sort_values(["seg", "ord"]).reset_index(drop=True)
+    assert list(expected["row_number"]) == list(range(1, 2_001))
+
+
 def test_project_ignores_missing_names(spark):
     # Made-up two-column frame.
     df = spark.createDataFrame([(1, "a")], "k INT, v STRING")
