@@ -85,10 +85,11 @@ SELECT model_id, record_id, score, label, CAST(score > 0.5::DOUBLE AS INTEGER) A
 
 
 def group_threshold_table(maps: DataFrame) -> DataFrame:
-    """Supplied thresholds keyed by model and lower-cased group name; a null
-    threshold stands for 0.5."""
+    """Supplied thresholds keyed by model and lower-cased group name (matched
+    against the trimmed, lower-cased group of a row); a null threshold stands
+    for 0.5."""
     return maps.select(
-        "model_id", norm("group_value").alias("group_key"),
+        "model_id", F.lower("group_value").alias("group_key"),
         F.coalesce(F.col("threshold"), F.lit(0.5)).alias("group_threshold"),
     ).dropDuplicates(["model_id", "group_key"])
 
@@ -116,7 +117,7 @@ def apply_group_thresholds(spark: SparkSession, root: str) -> DataFrame:
 
 APPLY_GROUP_THRESHOLDS_SQL = f"""
 WITH {q.SCORED},
-t AS (SELECT model_id, lower(trim(group_value)) AS g, any_value(coalesce(threshold, 0.5::DOUBLE)) AS thr
+t AS (SELECT model_id, lower(group_value) AS g, any_value(coalesce(threshold, 0.5::DOUBLE)) AS thr
       FROM threshold_maps GROUP BY ALL)
 SELECT s.model_id, s.record_id, s.score,
        CAST(coalesce(s.score >= t.thr, false) AS INTEGER) AS prediction
