@@ -60,3 +60,15 @@ def test_stratified_split_exact_counts_with_skewed_strata(spark):
     assert got[(1, "test")] == 1250 and got[(1, "train")] == 3750
     assert got[(2, "test")] == 1 and got[(2, "train")] == 2
     assert out.count() == 5_003
+
+
+def test_validate_scores_writes_clean_and_quarantine(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    reasons = rc.validate_scores(spark, folder, str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    n_ok = reasons.filter(F.col("reason") == "ok").count()
+    assert clean.count() == n_ok
+    assert quarantine.count() == reasons.count() - n_ok
+    assert quarantine.filter(F.col("reason") == "ok").count() == 0
+    assert clean.select("score_id").distinct().count() == n_ok
