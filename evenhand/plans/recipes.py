@@ -20,7 +20,7 @@ from evenhand.operators.joins import join_small
 from evenhand.plans.datasets import (
     CREDIT_HISTORY_COLUMNS, EMPLOYMENT_COLUMNS, PREPARE_CREDIT_SQL, SAVINGS_COLUMNS, prepare_credit,
 )
-from evenhand.sources import read_table
+from evenhand.sources import read_lines, read_table
 
 # ---------------------------------------------------------------- projections
 
@@ -121,7 +121,7 @@ def drop_first_lines(lines: DataFrame) -> DataFrame:
 def drop_preamble(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the income test files without the preamble, which is each file's
     first line by position whatever it holds."""
-    lines = read_table(spark, root, "source_lines").select("file_name", "line_no", "line")
+    lines = read_lines(spark, root).select("file_name", "line_no", "line")
     base = F.element_at(F.split(F.col("file_name"), "/"), -1)
     tests = lines.filter(F.col("file_name").startswith("income/") & base.startswith("test"))
     return drop_first_lines(tests)

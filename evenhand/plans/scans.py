@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from evenhand.operators.curves import number_rows
 from evenhand.plans.tables import INGEST_CREDIT_FILE_SQL, INGEST_INCOME_FILES_SQL
-from evenhand.sources import ingest, read_table
+from evenhand.sources import ingest, read_lines
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "source_lines")
+    return read_lines(spark, root)
 
 
 def scan_space_delimited(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from evenhand.operators import metrics as m
 from evenhand.operators.audit import income_audit_rows
 from evenhand.session import scratch_folder
-from evenhand.sources import ingest, read_table
+from evenhand.sources import ingest, read_lines, read_table
 from evenhand.sources.sinks import merge_score_batches, write_partitioned
 from evenhand.streaming.monitor import score_stream, start_monitor
 
@@ -33,7 +33,7 @@ def write_parsed(spark: SparkSession, parsed: ingest.Parsed, out_dir: str) -> Da
 
 def ingest_credit_file(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Typed applicant rows from the space-separated credit files."""
-    parsed = ingest.parse_credit_lines(read_table(spark, root, "source_lines"))
+    parsed = ingest.parse_credit_lines(read_lines(spark, root))
     return write_parsed(spark, parsed, _out(spark, out_dir, "credit-ingest"))
 
 
@@ -50,13 +50,13 @@ FROM l WHERE len(f) = 21 AND length(s) > 0 AND """ + " AND ".join(
 
 def ingest_recidivism_file(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The eight audit columns from the header-bearing recidivism case files."""
-    parsed = ingest.parse_recidivism_lines(read_table(spark, root, "source_lines"))
+    parsed = ingest.parse_recidivism_lines(read_lines(spark, root))
     return write_parsed(spark, parsed, _out(spark, out_dir, "recidivism-ingest"))
 
 
 def ingest_income_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Income train and test files stacked into one table, labels without dots."""
-    parsed = ingest.parse_income_lines(read_table(spark, root, "source_lines"))
+    parsed = ingest.parse_income_lines(read_lines(spark, root))
     return write_parsed(spark, parsed, _out(spark, out_dir, "income-ingest"))
 
 

@@ -1,5 +1,5 @@
 """Readers for the record, score and registry tables, text ingestion and writers."""
 
-from evenhand.sources.tables import read_table
+from evenhand.sources.tables import read_lines, read_table
 
-__all__ = ["read_table"]
+__all__ = ["read_lines", "read_table"]
