@@ -72,3 +72,12 @@ def test_approx_roc_rates_do_not_increase(spark, root):
             assert r["tpr"] <= last[key][0] + 1e-12 and r["fpr"] <= last[key][1] + 1e-12
         last[key] = (r["tpr"], r["fpr"])
     assert last
+
+
+@pytest.mark.parametrize("job", [tr.group_roc, tr.group_thresholds], ids=["group_roc", "group_thresholds"])
+def test_exact_curves_read_saved_counts_not_scores(spark, root, job):
+    # The counts are computed once and saved; the returned plan reads them,
+    # not the score files, however many branches the running totals have.
+    df = job(spark, root)
+    assert not [f for f in df.inputFiles() if "model_scores" in f]
+    assert df.count() > 0
