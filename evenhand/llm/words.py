@@ -65,6 +65,12 @@ def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((prefixes[ends] - prefixes[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(prefixes: np.ndarray, size: int) -> np.ndarray:
+    """``span_hashes`` of every span of ``size`` bytes."""
+    count = max(0, len(prefixes) - size)
+    return mix((prefixes[size:] - prefixes[:count]) * powers(_INVERSE, len(prefixes))[:count] + np.uint64(size))
+
+
 @dataclass
 class TextChunk:
     """Some texts of a batch: their bytes end to end, and where each one starts."""
