@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 MOST_TEXTS = 1 << 12
 BLANKS = (9, 10, 11, 12, 13, 32)
 
