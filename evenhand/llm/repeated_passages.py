@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.llm.filters import filter_of, passes
 from evenhand.llm.graphs import saved
 from evenhand.llm.words import TextChunk, gram_hashes, mix, prefix_hashes, span_hashes, text_chunks
 from evenhand.sources.tables import read_table
 
 DIGIT = 48
 SLICE_BYTES = 1 << 19
-FILTER_BITS = 26
 BIN_RUNS = 4096
 _PLACE = np.uint64((1 << 20) - 1)
 
@@ -83,26 +83,6 @@ def _digits(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "digit long, run long")
 
 
-def _bits(digits: DataFrame) -> np.ndarray:
-    """A filter of fixed size that passes all of ``digits`` and few others."""
-    slot = F.col("digit").bitwiseAND((1 << FILTER_BITS) - 1)
-    maps = digits.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    out = np.zeros((1 << FILTER_BITS) // 8 + 8192, np.uint8)
-    for part, bits in zip(*maps.toArrow().to_pydict().values(), strict=True):
-        # Bucket b holds the values from 32768 (b - 1) + 1 to 32768 b, value 0 is in bucket 0.
-        out[part * 4096 : part * 4096 + len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def _passes(bits: np.ndarray, digits: np.ndarray) -> np.ndarray:
-    slot = (digits & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-    part = np.where(slot > 0, 1 + (slot - 1) // 32768, 0)
-    place = np.where(slot > 0, (slot - 1) % 32768, 0)
-    return bits[part * 4096 + place // 8] >> (place % 8).astype(np.uint8) & 1 > 0
-
-
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """Runs whose first digit occurs more than once, with their bytes where contents may differ."""
     digits = saved(
@@ -113,17 +93,17 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         .select("digit", F.expr("low <> high").alias("differ"))
     )
     context = docs.sparkSession.sparkContext
-    repeated, differ = context.broadcast(_bits(digits)), context.broadcast(_bits(digits.where("differ")))
+    repeated, differ = context.broadcast(filter_of(digits, "digit")), context.broadcast(filter_of(digits.where("differ"), "digit"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             for chunk in text_chunks(batch):
                 for digits, runs, first, last in _all_runs(chunk, length):
-                    some = _passes(repeated.value, digits)
+                    some = passes(repeated.value, digits)
                     digits, runs, first, last = digits[some], runs[some], first[some], last[some]
                     text = np.searchsorted(chunk.offsets, first, "right") - 1
-                    open_runs = _passes(differ.value, digits)
+                    open_runs = passes(differ.value, digits)
                     content = [
                         chunk.data[a : b + length].tobytes() if o else None
                         for a, b, o in zip(first, last, open_runs, strict=True)

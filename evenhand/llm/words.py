@@ -23,8 +23,11 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
-_is_blank = np.zeros(256, bool)
-_is_blank[list(BLANKS)] = True
+is_blank = np.zeros(256, bool)
+is_blank[list(BLANKS)] = True
+#: For words without punctuation: all but letters, digits and what isn't ASCII.
+is_gap = np.ones(256, bool)
+is_gap[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _byte_values = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _folded_values = _byte_values.copy()
 _folded_values[65:91] = _byte_values[97:123]
@@ -78,6 +81,7 @@ class TextChunk:
     first: int  # row of the batch that the first text comes from
     data: np.ndarray  # uint8
     offsets: np.ndarray  # int64, one more than there are texts
+    blanks: np.ndarray  # which byte values stand between words
 
     @property
     def size(self) -> int:
@@ -85,7 +89,7 @@ class TextChunk:
 
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        blank = _is_blank[self.data]
+        blank = self.blanks[self.data]
         n = len(blank)
         before, after = np.ones(n, bool), np.ones(n, bool)
         before[1:], after[:-1] = blank[:-1], blank[1:]
@@ -111,7 +115,9 @@ class TextChunk:
         return span_hashes(prefix_hashes(self.data, fold_case), self.starts, self.ends)
 
 
-def text_chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[TextChunk]:
+def text_chunks(
+    batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES, blanks: np.ndarray = is_blank
+) -> Iterator[TextChunk]:
     """The texts of a batch in chunks of at most ``limit`` bytes and 4096 texts; a longer text is a chunk of its own.
 
     A null text counts as empty.
@@ -126,7 +132,7 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         last = min(last, len(texts), first + MOST_TEXTS)
-        yield TextChunk(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield TextChunk(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], blanks)
         first = last
 
 
