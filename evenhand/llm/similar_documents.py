@@ -7,8 +7,9 @@ large enough:
 1. Equal sets are one row of the matrix, whatever the number of copies.
 2. Two sets of similarity s share a shingle among the first n - ceil(s n) + 1 of
    each, in any common order. Shingles that are frequent in a sample come last in
-   that order, so shared boilerplate hardly counts. Sets that meet in such a
-   prefix, and whose sizes allow the similarity, fall into one candidate group.
+   that order, so shared boilerplate hardly counts. Overlaps within the prefixes are
+   counted, pairs that can't reach the bound are discarded, and the others fall into
+   candidate groups.
 3. Each group is cut into blocks of rows. The product of a block accumulates
    exact overlaps, and pairs under the bound that follows from the two set sizes
    are discarded. A block returns a spanning forest of its links, never all pairs.
@@ -25,13 +26,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from evenhand.llm.graphs import components, saved
 from evenhand.llm.words import TextChunk, mix, text_chunks, window_hashes
 from evenhand.sources.tables import read_table
 
-SAMPLE_DOCS = 8192
+SAMPLE_DOCS = 32768
+MOST_PAIRED = 64
+MOST_HELD = 1 << 16
 FREQUENT_SLOTS = 1 << 22
 BLOCK_ROWS = 512
 BLOCK_COLUMNS = 8192
@@ -127,28 +129,63 @@ def _sets_with_prefixes(docs: DataFrame, size: int, percent: int, frequent: np.n
 
 
 def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that join all sets which meet in a prefix shingle and whose sizes allow the similarity.
+    """Pairs of sets that may be similar, judged by the part of the matrix that prefixes cover.
 
-    Along the sets of one shingle, ordered by size, an edge to the smallest set or to
-    the one before is enough: one edge a row, not one a pair.
+    For every two sets that meet in a prefix, overlaps are counted. With c of them up to
+    the places i and j of the last one, the whole overlap is at most c plus what is left
+    of either set; pairs for which that is too little are discarded.
+
+    Where more than ``MOST_PAIRED`` sets meet in one shingle, edges to the smallest set or
+    to the one before take the place of pairs: they join the same sets in one group.
     """
-    rows = sets.select(F.explode("prefix").alias("shingle"), "set_id", "n")
-    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
-    fits = f"100 * %s >= {percent} * n"
-    return (
-        rows.select(
-            "set_id",
-            "n",
-            F.first(F.struct("n", "set_id")).over(by_size).alias("smallest"),
-            F.lag(F.struct("n", "set_id")).over(by_size).alias("before"),
-        )
-        .where(f"{fits % 'before.n'} and set_id <> before.set_id")
-        .select(
-            F.col("set_id").alias("a"),
-            F.when(F.expr(fits % "smallest.n"), F.col("smallest.set_id")).otherwise(F.col("before.set_id")).alias("b"),
-        )
-        .distinct()
-    )
+    names = ["a", "b", "n_a", "n_b", "i", "j", "met"]
+
+    def pairs(rows: np.ndarray, hot: bool) -> pa.RecordBatch:
+        """``rows``: shingle, n, set id, place; ordered by the first three."""
+        shingle, n, _, _ = rows
+        first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+        sizes = np.diff(np.append(first, len(shingle)))
+        many = np.repeat((sizes > MOST_PAIRED) | hot, sizes)
+        smallest = np.repeat(first, sizes)
+        fits = 100 * n[smallest] >= percent * n
+        later = np.flatnonzero(many & (np.arange(len(n)) > smallest))
+        found = [(np.where(fits[later], smallest[later], later - 1), later, np.full(len(later), 1 << 40))]
+        for distance in range(1, MOST_PAIRED):
+            later = np.flatnonzero((shingle[distance:] == shingle[: len(shingle) - distance]) & ~many[distance:]) + distance
+            if not len(later):
+                break
+            found.append((later - distance, later, np.ones(len(later), np.int64)))
+        a, b, met = (np.concatenate(part) for part in zip(*found, strict=True))
+        some = (100 * n[a] >= percent * n[b]) & (rows[2][a] != rows[2][b])
+        a, b = a[some], b[some]
+        a, b = np.where(rows[2][a] < rows[2][b], a, b), np.where(rows[2][a] < rows[2][b], b, a)
+        columns = [rows[2][a], rows[2][b], n[a], n[b], rows[3][a], rows[3][b], met[some]]
+        return pa.record_batch([pa.array(column) for column in columns], names)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, hot = np.zeros((4, 0), np.int64), False
+        for batch in batches:
+            held = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+            start = np.searchsorted(held[0], held[0][-1])
+            if start:  # all sets of the shingles before the last one are there
+                same = np.searchsorted(held[0], held[0][0], "right") if hot else 0
+                if same:
+                    yield pairs(held[:, :same], True)
+                yield pairs(held[:, same:start], False)
+                held, hot = held[:, start:], False
+            if held.shape[1] > MOST_HELD:
+                yield pairs(held, True)
+                held, hot = held[:, [0, -1]], True
+        if held.shape[1]:
+            yield pairs(held, hot)
+
+    rows = sets.select("set_id", "n", F.posexplode("prefix").alias("place", "shingle"))
+    ordered = rows.select("shingle", "n", "set_id", F.col("place").cast("long")).repartition("shingle")
+    ordered = ordered.sortWithinPartitions("shingle", "n", "set_id")
+    met = ordered.mapInArrow(meet, ", ".join(f"{name} long" for name in names)).groupBy("a", "b", "n_a", "n_b")
+    met = met.agg(F.sum("met").alias("met"), F.max("i").alias("i"), F.max("j").alias("j"))
+    most = F.col("met") + F.least(F.expr("n_a - i - 1"), F.expr("n_b - j - 1"))
+    return met.where(most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -260,7 +297,7 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
     members = members.groupBy("component", "set_id").agg(source).select("component", "set_id", "doc.*")
     whole = saved(_whole_sets(texts, members.select("set_id", "id", "print"), size))
     sizes = groups.groupBy("component").count()
-    grouped = groups.withColumnRenamed("node", "set_id").join(sizes, "component")
+    grouped = saved(groups.withColumnRenamed("node", "set_id").join(sizes, "component"))
     bins = max(1, groups.count() // BLOCK_ROWS)
     small = F.col("count") <= BLOCK_ROWS // 2
     blocks = grouped.select(
@@ -271,7 +308,7 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
         .alias("slot"),
     )
     links = saved(_block_links(whole.join(blocks, "set_id"), percent))
-    large = saved(grouped.where(~small).withColumnRenamed("component", "block"))
+    large = grouped.where(~small).withColumnRenamed("component", "block")
     if large.isEmpty():
         return components(links)
     return components(links.union(_outside_links(whole, large, components(links), percent)))
@@ -279,13 +316,13 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
 
 def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
     """Links of the sets outside the largest part of each large group with all sets of that group."""
-    parts = large.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    parts = saved(large.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "part", F.coalesce("component", "set_id")
-    )
+    ))
     main = (
         parts.groupBy("block", "part").count().groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     )
-    parts = parts.join(main, "block").withColumn("outside", F.col("part") != F.col("main"))
+    parts = saved(parts.join(main, "block").withColumn("outside", F.col("part") != F.col("main")))
     half = BLOCK_ROWS // 2
     outside = parts.where("outside").groupBy("block").agg(F.count("*").alias("n_outside"))
     tiles = F.ceil(F.col("count") / half), F.ceil(F.col("n_outside") / half)
