@@ -35,7 +35,7 @@ SAMPLE_DOCS = 32768
 MOST_PAIRED = 64
 MOST_HELD = 1 << 16
 FREQUENT_SLOTS = 1 << 22
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 8192
 _HASH_BITS = 51
 
@@ -291,7 +291,10 @@ def similar_documents(
 
 
 def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Exact components of the sets in candidate groups."""
+    """Exact components of the sets in candidate groups; a set that is alone or the first of its component may be missing.
+
+    A group that fits a block is done with it. Larger ones need the links of several blocks.
+    """
     source = F.min(F.struct("id", "print")).alias("doc")
     members = groups.join(sets.select("set_id", "id", "print"), F.col("node") == F.col("set_id"))
     members = members.groupBy("component", "set_id").agg(source).select("component", "set_id", "doc.*")
@@ -308,10 +311,13 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
         .alias("slot"),
     )
     links = saved(_block_links(whole.join(blocks, "set_id"), percent))
+    size_of = grouped.select(F.col("set_id").alias("a"), small.alias("small"))
+    complete = links.join(size_of, "a").where("small").select(F.col("a").alias("node"), F.col("b").alias("component"))
     large = grouped.where(~small).withColumnRenamed("component", "block")
     if large.isEmpty():
-        return components(links)
-    return components(links.union(_outside_links(whole, large, components(links), percent)))
+        return complete
+    links = saved(links.join(size_of, "a").where("not small").select("a", "b"))
+    return complete.union(components(links.union(_outside_links(whole, large, components(links), percent))))
 
 
 def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
@@ -323,9 +329,8 @@ def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percen
         parts.groupBy("block", "part").count().groupBy("block").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
     )
     parts = saved(parts.join(main, "block").withColumn("outside", F.col("part") != F.col("main")))
-    half = BLOCK_ROWS // 2
     outside = parts.where("outside").groupBy("block").agg(F.count("*").alias("n_outside"))
-    tiles = F.ceil(F.col("count") / half), F.ceil(F.col("n_outside") / half)
+    tiles = F.ceil(F.col("count") / BLOCK_ROWS), F.ceil(F.col("n_outside") / BLOCK_ROWS)
     parts = parts.join(outside, "block")
     every = parts.select(
         "set_id",
