@@ -36,7 +36,7 @@ RULES = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
@@ -64,15 +64,15 @@ def _repeated_words(windows: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     numbered = F.transform(windows, lambda w, i: F.struct(w.alias("hash"), i.alias("place")))
-    places = F.array_sort(F.transform(_let(F.array_sort(numbered), repeated), lambda w: w["place"]))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(places, covered))
+    places = F.array_sort(F.transform(let(F.array_sort(numbered), repeated), lambda w: w["place"]))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(places, covered))
 
 
 def measures(text: Column) -> Column:
     """What the rules look at, as one struct, from a text that is not null."""
 
     def of_words(words: Column) -> Column:
-        return _let(
+        return let(
             _windows(words),
             lambda windows: F.struct(
                 F.size(words).cast("long").alias("n_words"),
@@ -90,8 +90,8 @@ def measures(text: Column) -> Column:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\x09-\\x0D]"))
     return F.struct(
-        _let(_words(text), of_words).alias("words"),
-        _let(lines, of_lines).alias("lines"),
+        let(_words(text), of_words).alias("words"),
+        let(lines, of_lines).alias("lines"),
         (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("[A-Z][A-Z]+")).cast("long").alias("n_capital_words"),
     )

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.llm.graphs import saved
+from evenhand.llm.quality_rules import let
 from evenhand.sources.tables import read_table
 
 
@@ -25,21 +27,25 @@ def _has_word(line: Column) -> Column:
 
 def _combined(names: Column, distance: int) -> Column:
     """Names for runs that are ``distance`` lines longer, from two overlapping or adjoining names."""
-    both = F.transform(names, lambda name, i: F.struct(name.alias("a"), F.get(names, i + distance).alias("b")))
-    whole = F.filter(both, lambda pair: pair["b"].isNotNull())
-    return F.transform(whole, lambda pair: F.xxhash64(pair["a"], pair["b"]))
+    return F.when(F.size(names) <= distance, F.array().cast("array<bigint>")).otherwise(
+        F.transform(
+            F.slice(names, 1, F.size(names) - distance), lambda name, i: F.xxhash64(name, F.get(names, i + distance))
+        )
+    )
+
+
+def _deepened(names: Column, known: int, depth: int) -> Column:
+    if known == depth:
+        return names
+    step = min(known, depth - known)
+    return let(_combined(names, step), lambda longer: _deepened(longer, known + step, depth))
 
 
 def _named_runs(docs: DataFrame, depth: int) -> DataFrame:
     """The name of every run of ``depth`` lines with a word, by prefix doubling."""
     lines = F.filter(F.split("text", "\n"), _has_word)
-    docs = docs.select("id", "doc", F.transform(lines, lambda line: F.xxhash64(line)).alias("names"))
-    known = 1
-    while known < depth:
-        step = min(known, depth - known)
-        docs = docs.select("id", "doc", _combined(F.col("names"), step).alias("names"))
-        known += step
-    return docs.select("id", "doc", F.posexplode("names").alias("place", "name"))
+    names = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda names: _deepened(names, 1, depth))
+    return docs.select("id", "doc", F.posexplode(names).alias("place", "name"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 2) -> DataFrame:
@@ -53,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Other columns are ignored. An empty table gives an empty result.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
-    runs = _named_runs(docs, depth)
+    runs = saved(_named_runs(docs, depth))
     at = F.struct("id", "doc", "place")
     first = runs.groupBy("name").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
     marked = runs.join(first, "name", "left").select(
