@@ -97,7 +97,8 @@ def write_group_report_tables(spark: SparkSession, root: str, out_dir: str | Non
     path = _out(spark, out_dir, "group-report")
     rows = group_report_table_rows(spark, root)
     write_partitioned(rows, path, ["model_id"])
-    return spark.read.parquet(path).select("model_id", "model_name", "metric", "priv", "value", "n")
+    stored = spark.read.schema(rows.schema).parquet(path)  # a folder name alone would give model_id as INT
+    return stored.select("model_id", "model_name", "metric", "priv", "value", "n")
 
 
 WRITE_GROUP_REPORT_TABLES_SQL = """

@@ -1,13 +1,12 @@
 """Running confusion counts per model and gender group over a score stream.
 
-The score rows are read with Structured Streaming. Re-delivered rows are
-dropped by ``score_id`` within a watermark on ``loaded_at`` (a repeat is an
-identical row, so it carries the same load time and the dedup state stays
-bounded), joined to the static census labels, and counted in a stateful
-aggregation keyed by (model_id, priv). Every micro-batch rewrites the small
-counts table from the aggregation's complete output. The checkpoint holds the
-source offsets, the dedup state and the counts, so a restart resumes without
-counting a row twice.
+The score rows are read with Structured Streaming, in whatever order their files
+arrive. Every micro-batch is compared with the score ids counted before: a repeat
+is an identical row and so carries the same load time, which limits the look-up to
+the days that the batch itself holds. The new ids and the counts of a batch are
+written under its batch id, and the counts table is the sum over all batches. A
+batch that is replayed after a restart replaces its own files, so that no row is
+lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,22 +16,29 @@ from pyspark.sql import functions as F
 
 from evenhand.functions import gender_priv, income_label, ratio
 
-DEDUP_WATERMARK = "2 days"
+COUNTS = ("n", "tp", "fp", "tn", "fn")
+SEEN_SCHEMA = "score_id BIGINT, batch BIGINT, day DATE"
 
 
-def counted_rows(scores: DataFrame, census: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Income score rows with a census record, valid label, gender group and
-    model call, each score_id once."""
-    s = (scores.filter(F.col("dataset") == "income")
-         .withWatermark("loaded_at", watermark)
-         .dropDuplicatesWithinWatermark(["score_id"]))
+def counted_rows(scores: DataFrame, census: DataFrame) -> DataFrame:
+    """Score rows with a census record, valid label, gender group and model call."""
     people = census.select(F.col("person_id").alias("record_id"), income_label("income").alias("label"),
                            gender_priv("gender").alias("priv"))
-    rows = s.join(people, "record_id", "inner")
+    rows = scores.join(people, "record_id", "inner")
     return rows.filter(F.col("label").isNotNull() & F.col("priv").isNotNull()
                        & F.col("predicted_label").isNotNull())
 
 
+def unseen_rows(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Income rows of a micro-batch, each score_id once, that no other batch has counted."""
+    rows = (batch.filter(F.col("dataset") == "income").dropDuplicates(["score_id"])
+            .withColumn("day", F.to_date("loaded_at")))
+    if batch_id == 0:
+        return rows
+    seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path).filter(F.col("batch") != batch_id)
+    return rows.join(seen.select("day", "score_id"), ["day", "score_id"], "left_anti")
+
+
 def running_counts(rows: DataFrame) -> DataFrame:
     """n, tp, fp, tn, fn and selection rate per (model_id, priv)."""
     pred, lab = F.col("predicted_label"), F.col("label")
@@ -46,14 +52,24 @@ def running_counts(rows: DataFrame) -> DataFrame:
 
 def start_monitor(spark: SparkSession, scores_stream: DataFrame, census: DataFrame, table_path: str,
                   checkpoint_path: str, available_now: bool = True):
-    """Start the streaming query writing the counts table at ``table_path``."""
-    counts = running_counts(counted_rows(scores_stream, census))
+    """Start the streaming query writing the counts table at ``table_path``.
+
+    What the batches have counted is kept beside it, in ``<table_path>-batches``."""
+    seen_path, counts_path = f"{table_path}-batches/seen", f"{table_path}-batches/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        rows = unseen_rows(batch, batch_id, seen_path).persist()
+        (rows.select("score_id", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{seen_path}/batch={batch_id}"))
+        counts = running_counts(counted_rows(rows, census)).drop("selection_rate")
+        counts.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        rows.unpersist()
+        every = batch.sparkSession.read.schema(counts.schema).parquet(counts_path)
+        total = every.groupBy("model_id", "priv").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        total = total.withColumn("selection_rate", ratio(F.col("tp") + F.col("fp"), F.col("n")))
+        total.write.mode("overwrite").parquet(table_path)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_path))
+    writer = scores_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -43,3 +43,17 @@ def test_restart_counts_each_row_once(spark, root):
     con = duck_views(root)
     assert_same_rows(spark_rows(got, cols), duck_rows(con, tb.SCORE_STREAM_MONITOR_SQL, cols), key=[0, 1])
     assert os.path.isdir(f"{out}/ckpt/offsets")
+
+
+def test_files_in_any_order_count_every_row(spark, small_root):
+    scores = read_table(spark, small_root, "model_scores")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    parts = scores.withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc("loaded_at"), "score_id")))
+    for i in range(1, 5):
+        parts.filter(F.col("_part") == i).drop("_part").write.parquet(f"{landing}/model_scores-{i}.parquet")
+    stream = score_stream(spark, landing, "model_scores-*.parquet", scores.schema)
+    census = read_table(spark, small_root, "census_income")
+    start_monitor(spark, stream, census, f"{landing}/counts", f"{landing}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{landing}/counts")
+    con = duck_views(small_root)
+    assert_same_rows(spark_rows(got, got.columns), duck_rows(con, tb.SCORE_STREAM_MONITOR_SQL, got.columns), key=[0, 1])

@@ -113,3 +113,24 @@ def test_merge_replay_and_resume(spark, root):
     replayed = merge_score_batches(spark, scores.filter(F.col("batch_id").isin(*early)), table,
                                    f"{out}/other-log", 400)
     assert sorted(spark_rows(replayed)) == want
+
+
+def test_group_report_rerun_keeps_rows_and_types(spark, small_root, tmp_path):
+    first = tb.write_group_report_tables(spark, small_root, str(tmp_path)).collect()
+    again = tb.write_group_report_tables(spark, small_root, str(tmp_path))
+    assert sorted(map(str, again.collect())) == sorted(map(str, first))
+    assert dict(again.dtypes)["model_id"] == "bigint"
+
+
+def test_stopped_merge_changes_nothing(spark, small_root, tmp_path):
+    from evenhand.sources.sinks import merge_score_batches
+    from tests.conftest import duck_views
+    scores = read_table(spark, small_root, "model_scores").select(*tb.CURRENT_SCORE_COLUMNS)
+    table, log = f"{tmp_path}/table", f"{tmp_path}/log"
+    merge_score_batches(spark, scores.filter("batch_id % 2 = 0"), table, log, 100, merges_per_compaction=2)
+    # A merge that was stopped left rows with a wrong score behind, but no success mark.
+    (scores.limit(50).withColumn("scored_at", F.expr("timestamp'2099-01-01'"))
+     .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/merge=90"))
+    got = merge_score_batches(spark, scores, table, log, 100, merges_per_compaction=2)
+    cols = list(tb.CURRENT_SCORE_COLUMNS)
+    assert_same_rows(spark_rows(got, cols), duck_rows(duck_views(small_root), tb.MERGE_SCORES_SQL, cols), key=[0, 1])
