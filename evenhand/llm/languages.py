@@ -76,7 +76,7 @@ class KneserNey:
         levels = {ORDER: (grams, counts)}
         for order in range(ORDER - 1, 0, -1):  # below the top, in how many different sequences one ends
             levels[order] = np.unique(_suffix(levels[order + 1][0], order), return_counts=True)
-        self.floor = 1 / (len(levels[1][0]) + 1)
+        self.floor = 2.0**-CHARACTER_BITS  # all characters alike, the unseen ones too
         for order in range(1, ORDER + 1):
             grams, counts = levels[order]
             once, twice = (counts == 1).sum(), (counts == 2).sum()
