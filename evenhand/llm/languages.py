@@ -173,10 +173,11 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     known = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not known:
         return None
-    share = F.create_map([F.lit(x) for name, n in known.items() for x in (name, (TRAINING_TEXTS + CALIBRATION_TEXTS) / n)])
+    wanted = TRAINING_TEXTS + CALIBRATION_TEXTS
+    share = F.create_map([F.lit(x) for name, n in known.items() for x in (name, min(1.0, wanted / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20) / share[F.col("lang")]
     rows = rows.withColumn("draw", draw)
-    part = TRAINING_TEXTS / (TRAINING_TEXTS + CALIBRATION_TEXTS)
+    part = TRAINING_TEXTS / wanted
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
