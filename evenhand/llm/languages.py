@@ -27,7 +27,7 @@ CALIBRATION_TEXTS = 500
 CHUNK_CHARACTERS = 1 << 18
 UNKNOWN = "und"
 #: How much stranger than the calibration texts a text may be, and the extra that a text of n letters gets (over its root).
-SLACK, SHORT_SLACK = 1.15, 4.0
+SLACK, SHORT_SLACK = 1.6, 4.0
 
 
 @cache
