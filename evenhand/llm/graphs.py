@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.session import checkpoint_root
+from evenhand.session import scratch_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The same rows, written to the shared checkpoint folder and read from there.
+    """The same rows, written as Parquet under the shared folder and read from there.
 
-    Later jobs neither repeat the work nor depend on executors that did it.
+    Later jobs neither repeat the work nor depend on executors that did it. They read
+    only the columns they use, and know the table's size when they choose a join.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+    folder = scratch_folder(df.sparkSession, "saved")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or links to larger ones only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -32,17 +38,11 @@ def components(edges: DataFrame) -> DataFrame:
     links = saved(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct()
-            )
-        before = state
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        hung = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        hung = saved(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
-        below = hung.join(lowest, "a").where("b <> low").select(F.col("b"), F.col("low"))
-        links = saved(lowest.union(below.select(F.greatest("b", "low"), F.least("b", "low"))).distinct().toDF("a", "b"))
+        below = hung.join(lowest, "a").where("b <> low").select("b", "low")
+        links = saved(lowest.union(below).distinct().toDF("a", "b"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

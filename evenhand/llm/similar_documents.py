@@ -317,7 +317,8 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
     if large.isEmpty():
         return complete
     links = saved(links.join(size_of, "a").where("not small").select("a", "b"))
-    return complete.union(components(links.union(_outside_links(whole, large, components(links), percent))))
+    linked = saved(components(links))
+    return complete.union(components(linked.toDF("a", "b").union(_outside_links(whole, large, linked, percent))))
 
 
 def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
