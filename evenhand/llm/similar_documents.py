@@ -234,19 +234,22 @@ def _block_links(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """The shingles of the chosen sets, taken anew from the text of one document each."""
+    """The shingles of the chosen sets, taken anew from the text of one document each, with their group and its size."""
+
+    names = ["set_id", "component", "count"]
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
                 values, starts = shingle_sets(chunk, size)
                 sets = [values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                ids = batch.slice(chunk.first, chunk.size).column("set_id")
-                yield pa.record_batch([ids, pa.array(sets, pa.binary())], ["set_id", "shingles"])
+                rows = batch.slice(chunk.first, chunk.size)
+                columns = [rows.column(name) for name in names]
+                yield pa.record_batch([*columns, pa.array(sets, pa.binary())], [*names, "shingles"])
 
     same = docs["id"].eqNullSafe(chosen["id"]) & (docs["print"] == chosen["print"])
-    texts = docs.join(chosen, same).select("set_id", "text")
-    return texts.mapInArrow(shingles, "set_id long, shingles binary")
+    texts = docs.join(chosen, same).select(*names, "text")
+    return texts.mapInArrow(shingles, "set_id long, component long, count long, shingles binary")
 
 
 def similar_documents(
@@ -295,22 +298,23 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
 
     A group that fits a block is done with it. Larger ones need the links of several blocks.
     """
-    source = F.min(F.struct("id", "print")).alias("doc")
-    members = groups.join(sets.select("set_id", "id", "print"), F.col("node") == F.col("set_id"))
-    members = members.groupBy("component", "set_id").agg(source).select("component", "set_id", "doc.*")
-    whole = saved(_whole_sets(texts, members.select("set_id", "id", "print"), size))
     sizes = groups.groupBy("component").count()
     grouped = saved(groups.withColumnRenamed("node", "set_id").join(sizes, "component"))
-    bins = max(1, groups.count() // BLOCK_ROWS)
+    source = F.min(F.struct("id", "print")).alias("doc")
+    members = grouped.join(sets.select("set_id", "id", "print"), "set_id").groupBy("set_id", "component", "count")
+    members = members.agg(source).select("set_id", "component", "count", "doc.*")
+    whole = saved(_whole_sets(texts, members, size))
+    bins = max(1, grouped.count() // BLOCK_ROWS)
     small = F.col("count") <= BLOCK_ROWS // 2
-    blocks = grouped.select(
+    blocks = whole.select(
         "set_id",
+        "shingles",
         F.when(~small, F.col("component")).alias("block"),
         F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins)))
         .otherwise(F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / BLOCK_ROWS)))
         .alias("slot"),
     )
-    links = saved(_block_links(whole.join(blocks, "set_id"), percent))
+    links = saved(_block_links(blocks, percent))
     size_of = grouped.select(F.col("set_id").alias("a"), small.alias("small"))
     complete = links.join(size_of, "a").where("small").select(F.col("a").alias("node"), F.col("b").alias("component"))
     large = grouped.where(~small).withColumnRenamed("component", "block")
@@ -318,6 +322,7 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
         return complete
     links = saved(links.join(size_of, "a").where("not small").select("a", "b"))
     linked = saved(components(links))
+    whole = whole.where(~small).select("set_id", "shingles")
     return complete.union(components(linked.toDF("a", "b").union(_outside_links(whole, large, linked, percent))))
 
 
