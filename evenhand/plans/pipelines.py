@@ -163,8 +163,9 @@ def reweighing_mitigation(spark: SparkSession, root: str) -> DataFrame:
     fit_rows.unpersist()
     valid = _scored_with(plain, scaler.filter(F.col("split") == "valid"), names)
     best = best_grid_point(sweep_balanced_accuracy(valid.withColumn("k", F.lit(1)), keys=("k",)), keys=("k",)).collect()
-    i = best[0]["i"] if best else 49
-    threshold = THRESHOLD_GRID[i]
+    if not best:
+        raise ValueError("no threshold can be chosen: the validation rows lack one of the two labels")
+    threshold = THRESHOLD_GRID[best[0]["i"]]
     test = scaler.filter(F.col("split") == "test")
     before = _test_metrics_at(_scored_with(plain, test, names), threshold).withColumn("stage", F.lit("before"))
     later = _test_metrics_at(_scored_with(after, test, names), threshold).withColumn("stage", F.lit("after"))
