@@ -9,9 +9,12 @@ its symbols end. A document can be read from its shard without expanding the oth
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,9 @@ SHARD_IDS = 1 << 20
 END_ID = 1
 KNOWN_WORDS = 3_000_000
 _SEPARATOR = "\0"
+_MARKS = ",.;:!?"
+#: Words of ASCII letters, with at most two marks at their end.
+_PLAIN = re.compile(f"([A-Za-z]+)([{_MARKS}]{{0,2}})")
 
 SHARD_SCHEMA = (
     "part int, part_offset long, n_ids long, first_rule int, rules binary, lengths binary, "
@@ -47,20 +53,42 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self._ids(_SEPARATOR)
         self.by_word = self._ids("a b\n c") == self._ids("a") + self._ids("b") + self._ids("c")
+        marks = ["", *_MARKS, *map("".join, product(_MARKS, repeat=2))]
+        self.marks = {mark: self._ids(mark) for mark in marks}
+        probes = [word + mark for word in ("a", "Aqueducts", "zzxqj", ascii_letters) for mark in marks]
+        self.by_model = self._model_ids([*map(_PLAIN.fullmatch, probes)]) == [self._ids(word) for word in probes]
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _model_ids(self, words: list[re.Match]) -> list[list[int]]:
+        """The ids of plain words, which need no splitting but for the marks at their end."""
+        normalizer, model = self.tokenizer.normalizer, self.tokenizer.model
+        joined = " ".join(word[1] for word in words)
+        letters = (normalizer.normalize_str(joined) if normalizer else joined).split(" ")
+        return [
+            [token.id for token in model.tokenize(part)] + self.marks[word[2]]
+            for part, word in zip(letters, words, strict=True)
+        ]
+
     def _forget(self) -> None:
         self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word; plain ones go straight to the model where that gives the same."""
+        plain = [_PLAIN.fullmatch(word) if self.by_model else None for word in words]
+        by_model = iter(self._model_ids([match for match in plain if match]))
+        others = [word for word, match in zip(words, plain, strict=True) if not match]
+        joined = iter(self._encode_joined(others) if others else [])
+        return [next(by_model if match else joined) for match in plain]
+
+    def _encode_joined(self, words: list[str]) -> list[list[int]]:
         """Many words in one call: a separator that is a token of its own stands between them."""
-        joined = np.array(self._ids(f" {_SEPARATOR} ".join(words)), np.int64)
+        joined = self._ids(f" {_SEPARATOR} ".join(words))
         if len(self.separator) == 1 and not any(_SEPARATOR in word for word in words):
-            cuts = [-1, *np.flatnonzero(joined == self.separator[0]).tolist(), len(joined)]
+            cuts = [-1, *np.flatnonzero(np.array(joined) == self.separator[0]).tolist(), len(joined)]
             if len(cuts) == len(words) + 1:
                 return [joined[a + 1 : b] for a, b in zip(cuts, cuts[1:])]
         return [self._ids(word) for word in words]
@@ -70,12 +98,16 @@ class WordEncoder:
         words = [data[a:b].decode() for a, b in zip(starts, ends, strict=True)]
         ids = [word for low in range(0, len(words), 1000) for word in self._encode_words(words[low : low + 1000])]
         counts = np.array([len(word) for word in ids])
-        self.hashes = np.concatenate([self.hashes, hashes])
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.concatenate(ids).astype(np.uint32)])
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes, self.starts, self.counts = self.hashes[order], self.starts[order], self.counts[order]
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, places, counts)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))])
+
+    def _is_known(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(words), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)] == words
 
     def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a chunk, an end id after each text, and where each text ends."""
@@ -86,7 +118,7 @@ class WordEncoder:
         words, places, which = np.unique(chunk.word_hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
-        new = ~np.isin(words, self.hashes, assume_unique=True)
+        new = ~self._is_known(words)
         if new.any():
             self._learn(chunk, words[new], places[new])
         known = np.searchsorted(self.hashes, words)
