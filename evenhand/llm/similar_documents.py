@@ -22,16 +22,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.llm.filters import filter_of, passes
 from evenhand.llm.graphs import components, saved
 from evenhand.llm.words import TextChunk, mix, text_chunks, window_hashes
 from evenhand.sources.tables import read_table
 
-SAMPLE_DOCS = 32768
+SAMPLE_DOCS = 8192
 MOST_PAIRED = 64
 MOST_HELD = 1 << 16
 FREQUENT_SLOTS = 1 << 22
@@ -88,7 +88,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
             for chunk in text_chunks(batch):
                 yield pa.record_batch([pa.array(shingle_sets(chunk, size)[0] & (FREQUENT_SLOTS - 1))], ["slot"])
 
-    slots = sample.select("text").mapInArrow(shingles, "slot long").groupBy("slot").count().where("count >= 4")
+    slots = sample.select("text").mapInArrow(shingles, "slot long").groupBy("slot").count().where("count >= 3")
     marks = np.zeros(FREQUENT_SLOTS, bool)
     marks[slots.select("slot").toArrow().column(0).to_numpy()] = True
     return marks
@@ -208,7 +208,7 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return overlap.astype(np.float64) * (100 + percent) >= percent * (sizes[:, None] + sizes)
 
 
-def _forest(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+def _forest(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
     """An edge from each row to the first row of its linked part."""
     label = np.arange(len(ids))
     while True:
@@ -219,37 +219,39 @@ def _forest(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
             break
         label = low
     other = label != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[other], "b": ids[label[other]]})
+    return pa.table({"a": ids[other], "b": ids[label[other]]})
 
 
-def _block_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links within each block of ``rows`` (block, slot, set_id, shingles)."""
+def _block_links(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within each block of ``rows`` (block, slot, set_id, text)."""
 
-    def links(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("set_id")
-        sets = [np.frombuffer(s, np.int64) for s in block["shingles"]]
-        return _forest(block["set_id"].to_numpy(), _linked(sets, percent))
+    def links(block: pa.Table) -> pa.Table:
+        ids, first = np.unique(block.column("set_id").to_numpy(), return_index=True)
+        sets = []
+        for batch in block.select(["text"]).take(first).to_batches():
+            for chunk in text_chunks(batch):
+                shingles, starts = shingle_sets(chunk, size)
+                sets += np.split(shingles, starts[1:-1])
+        return _forest(ids, _linked(sets, percent))
 
-    return rows.groupBy("block", "slot").applyInPandas(links, "a long, b long")
+    return rows.groupBy("block", "slot").applyInArrow(links, "a long, b long")
 
 
-def _whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """The shingles of the chosen sets, taken anew from the text of one document each, with their group and its size."""
+def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The text of one document for each set in a candidate group, with the group and its size.
 
-    names = ["set_id", "component", "count"]
+    Texts travel in place of their shingles, which take several times the room. A filter
+    leaves out most other texts before the join shuffles them.
+    """
+    chosen = docs.sparkSession.sparkContext.broadcast(filter_of(members, "print"))
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch):
-                values, starts = shingle_sets(chunk, size)
-                sets = [values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-                rows = batch.slice(chunk.first, chunk.size)
-                columns = [rows.column(name) for name in names]
-                yield pa.record_batch([*columns, pa.array(sets, pa.binary())], [*names, "shingles"])
+            yield batch.filter(pa.array(passes(chosen.value, batch.column("print").to_numpy().view(np.uint64))))
 
-    same = docs["id"].eqNullSafe(chosen["id"]) & (docs["print"] == chosen["print"])
-    texts = docs.join(chosen, same).select(*names, "text")
-    return texts.mapInArrow(shingles, "set_id long, component long, count long, shingles binary")
+    filtered = docs.mapInArrow(some, docs.schema)
+    same = filtered["id"].eqNullSafe(members["id"]) & (filtered["print"] == members["print"])
+    return filtered.join(members, same).select("set_id", "component", "count", "text")
 
 
 def similar_documents(
@@ -303,18 +305,18 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
     source = F.min(F.struct("id", "print")).alias("doc")
     members = grouped.join(sets.select("set_id", "id", "print"), "set_id").groupBy("set_id", "component", "count")
     members = members.agg(source).select("set_id", "component", "count", "doc.*")
-    whole = saved(_whole_sets(texts, members, size))
+    whole = saved(_member_texts(texts, members))
     bins = max(1, grouped.count() // BLOCK_ROWS)
     small = F.col("count") <= BLOCK_ROWS // 2
     blocks = whole.select(
         "set_id",
-        "shingles",
+        "text",
         F.when(~small, F.col("component")).alias("block"),
         F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins)))
         .otherwise(F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / BLOCK_ROWS)))
         .alias("slot"),
     )
-    links = saved(_block_links(blocks, percent))
+    links = saved(_block_links(blocks, size, percent))
     size_of = grouped.select(F.col("set_id").alias("a"), small.alias("small"))
     complete = links.join(size_of, "a").where("small").select(F.col("a").alias("node"), F.col("b").alias("component"))
     large = grouped.where(~small).withColumnRenamed("component", "block")
@@ -322,11 +324,11 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
         return complete
     links = saved(links.join(size_of, "a").where("not small").select("a", "b"))
     linked = saved(components(links))
-    whole = whole.where(~small).select("set_id", "shingles")
-    return complete.union(components(linked.toDF("a", "b").union(_outside_links(whole, large, linked, percent))))
+    whole = whole.where(~small).select("set_id", "text")
+    return complete.union(components(linked.toDF("a", "b").union(_outside_links(whole, large, linked, size, percent))))
 
 
-def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, size: int, percent: int) -> DataFrame:
     """Links of the sets outside the largest part of each large group with all sets of that group."""
     parts = saved(large.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "part", F.coalesce("component", "set_id")
@@ -351,7 +353,7 @@ def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, percen
         F.pmod(F.xxhash64("set_id", F.lit(2)), tiles[1]).alias("column"),
     )
     met = every.union(others).select("set_id", "block", F.struct("row", "column").alias("slot"))
-    return _block_links(whole.join(met, "set_id"), percent)
+    return _block_links(whole.join(met, "set_id"), size, percent)
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
