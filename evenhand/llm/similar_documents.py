@@ -13,12 +13,14 @@ large enough:
 3. Each group is cut into blocks of rows. The product of a block accumulates
    exact overlaps, and pairs under the bound that follows from the two set sizes
    are discarded. A block returns a spanning forest of its links, never all pairs.
-4. In a group larger than a block, the sets outside its largest linked part then
-   meet every other set of the group, block by block, so that no link is missed.
+4. Groups larger than a block are first cut by set size. Where such a part is still
+   larger than a block, the sets outside its largest linked component then meet every
+   other set of the part, block by block, so that no link is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +33,7 @@ from evenhand.llm.graphs import components, saved
 from evenhand.llm.words import TextChunk, mix, text_chunks, window_hashes
 from evenhand.sources.tables import read_table
 
-SAMPLE_DOCS = 8192
+SAMPLE_DOCS = 32768
 MOST_PAIRED = 64
 MOST_HELD = 1 << 16
 FREQUENT_SLOTS = 1 << 22
@@ -88,7 +90,7 @@ def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
             for chunk in text_chunks(batch):
                 yield pa.record_batch([pa.array(shingle_sets(chunk, size)[0] & (FREQUENT_SLOTS - 1))], ["slot"])
 
-    slots = sample.select("text").mapInArrow(shingles, "slot long").groupBy("slot").count().where("count >= 3")
+    slots = sample.select("text").mapInArrow(shingles, "slot long").groupBy("slot").count().where("count >= 4")
     marks = np.zeros(FREQUENT_SLOTS, bool)
     marks[slots.select("slot").toArrow().column(0).to_numpy()] = True
     return marks
@@ -301,35 +303,43 @@ def _classes(texts: DataFrame, sets: DataFrame, groups: DataFrame, size: int, pe
     A group that fits a block is done with it. Larger ones need the links of several blocks.
     """
     sizes = groups.groupBy("component").count()
-    grouped = saved(groups.withColumnRenamed("node", "set_id").join(sizes, "component"))
-    source = F.min(F.struct("id", "print")).alias("doc")
-    members = grouped.join(sets.select("set_id", "id", "print"), "set_id").groupBy("set_id", "component", "count")
-    members = members.agg(source).select("set_id", "component", "count", "doc.*")
+    grouped = groups.withColumnRenamed("node", "set_id").join(sizes, "component")
+    members = grouped.join(sets.select("set_id", "n", "id", "print"), "set_id").groupBy("set_id", "component", "count", "n")
+    members = members.agg(F.min(F.struct("id", "print")).alias("doc")).select("set_id", "component", "count", "n", "doc.*")
+    members = saved(members)
     whole = saved(_member_texts(texts, members))
-    bins = max(1, grouped.count() // BLOCK_ROWS)
     small = F.col("count") <= BLOCK_ROWS // 2
-    blocks = whole.select(
-        "set_id",
-        "text",
-        F.when(~small, F.col("component")).alias("block"),
-        F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins)))
-        .otherwise(F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / BLOCK_ROWS)))
-        .alias("slot"),
-    )
-    links = saved(_block_links(blocks, size, percent))
-    size_of = grouped.select(F.col("set_id").alias("a"), small.alias("small"))
-    complete = links.join(size_of, "a").where("small").select(F.col("a").alias("node"), F.col("b").alias("component"))
-    large = grouped.where(~small).withColumnRenamed("component", "block")
+    bins = max(1, members.count() // BLOCK_ROWS)
+    slot = F.pmod(F.xxhash64("component"), F.lit(bins))
+    blocks = whole.where(small).select("set_id", "text", F.lit(None).cast("long").alias("block"), slot.alias("slot"))
+    complete = _block_links(blocks, size, percent).toDF("node", "component")
+    large = members.where(~small)
     if large.isEmpty():
         return complete
-    links = saved(links.join(size_of, "a").where("not small").select("a", "b"))
-    linked = saved(components(links))
     whole = whole.where(~small).select("set_id", "text")
-    return complete.union(components(linked.toDF("a", "b").union(_outside_links(whole, large, linked, size, percent))))
+    bands = saved(_bands(large, percent))
+    slot = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("count") / BLOCK_ROWS))
+    links = _block_links(whole.join(bands.withColumn("slot", slot), "set_id"), size, percent)
+    linked = saved(components(links))
+    outside = _outside_links(whole, bands.where(F.col("count") > BLOCK_ROWS), linked, size, percent)
+    return complete.union(components(linked.toDF("a", "b").union(outside)))
+
+
+def _bands(members: DataFrame, percent: int) -> DataFrame:
+    """Large groups cut by set size: ``set_id``, ``block`` and the ``count`` of sets in that block.
+
+    Linked sets differ in size by a factor of at most 100 / percent. Size classes are a
+    little wider than that, and a block holds two neighbouring ones, so that each link
+    lies within a block.
+    """
+    size_class = F.floor(F.log("n") / (1.001 * math.log(100 / percent)))
+    rows = members.select("set_id", "component", F.explode(F.array(size_class - 1, size_class)).alias("band"))
+    rows = rows.select("set_id", F.xxhash64("component", "band").alias("block"))
+    return rows.join(rows.groupBy("block").count(), "block")
 
 
 def _outside_links(whole: DataFrame, large: DataFrame, linked: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links of the sets outside the largest part of each large group with all sets of that group."""
+    """Links of the sets outside the largest linked part of each large block with all sets of that block."""
     parts = saved(large.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "part", F.coalesce("component", "set_id")
     ))
