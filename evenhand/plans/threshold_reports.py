@@ -276,6 +276,35 @@ def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
         "model_id", "priv", (F.col("_pos") + 1).alias("q"), "score_quantile")
 
 
+# ---------------------------------------------------------------- calibration
+
+PROBABILITY_MODELS = ("logistic", "network")
+BIN_EDGES = [j / 10 for j in range(1, 10)]
+
+
+def group_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Whether scores mean what they say: per model and gender group, the mean
+    score beside the share of high incomes in ten score bins.
+
+    Only models whose scores are probabilities take part. They are picked after
+    the aggregation, when a model is a few rows."""
+    score_bin = sum((F.col("score") >= edge).cast("int") for edge in BIN_EDGES)
+    bins = _in_groups(income_scored_rows(spark, root)).groupBy("model_id", "priv", score_bin.alias("bin")).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("label_rate"))
+    models = read_table(spark, root, "models").filter(F.col("algorithm").isin(*PROBABILITY_MODELS))
+    return bins.join(models.select("model_id"), "model_id", "left_semi")
+
+
+GROUP_CALIBRATION_SQL = f"""
+WITH {q.SCORED}
+SELECT model_id, priv, CAST({' + '.join(f'(score >= CAST({edge} AS DOUBLE))::INT' for edge in BIN_EDGES)} AS INTEGER) AS bin,
+       count(*) AS n, avg(score) AS mean_score, avg(label) AS label_rate
+FROM scored
+WHERE priv IS NOT NULL AND model_id IN (SELECT model_id FROM models WHERE algorithm IN {PROBABILITY_MODELS})
+GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- supplied race thresholds
 
 THRESHOLD_AUDIT_MODEL = 700023

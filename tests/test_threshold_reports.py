@@ -18,6 +18,7 @@ CASES = [
     (tr.best_threshold, tr.BEST_THRESHOLD_SQL, ["model_id"]),
     (tr.tradeoff_curve, tr.TRADEOFF_CURVE_SQL, ["model_id", "i"]),
     (tr.approx_group_roc, tr.APPROX_GROUP_ROC_SQL, ["model_id", "priv", "j"]),
+    (tr.group_calibration, tr.GROUP_CALIBRATION_SQL, ["model_id", "priv", "bin"]),
     (tr.threshold_audit, tr.THRESHOLD_AUDIT_SQL, ["race"]),
     (tr.late_score_share, tr.LATE_SCORE_SHARE_SQL, ["model_id", "month"]),
 ]
