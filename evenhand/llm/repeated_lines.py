@@ -48,8 +48,8 @@ def _named_runs(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select("id", "doc", F.posexplode(names).alias("place", "name"))
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 2) -> DataFrame:
-    """Texts without the later copies of runs of ``depth`` or more lines.
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", depth: int = 1) -> DataFrame:
+    """Texts without the later copies of runs of ``depth`` or more lines; by default a lone line is a run too.
 
     Lines end at a line feed. Lines without a word don't count; they go from texts that
     lose other lines, and stay in texts that lose none. Copies are later in the order of the key, then of the place in the text; a null key is the
