@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.llm.filters import filter_of, passes
@@ -102,6 +102,19 @@ def _windows(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
     return texts.mapInArrow(rows, "id long, place long, window long, slots array<long>")
 
 
+def _copies(shift: Column, third: Column) -> Column:
+    """The copies of a question that a match may belong to, by its place in the text less that in the question.
+
+    All matches of an exact copy have one shift. Where a copy has some words more or
+    less than the question, its shifts lie close together: within a stretch of two
+    thirds of the question, which can't hold two copies in a row. Stretches overlap by
+    half. Matches of the whole text together show a question with much text in between.
+    """
+    copy = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    stretch = F.floor(shift / third)
+    return F.array(copy("text", F.lit(0)), copy("exact", shift), copy("near", stretch), copy("near", stretch - 1))
+
+
 def find_leaks(
     docs: DataFrame, questions: DataFrame, key: str = "doc_id", question_key: str = "item_id", text: str = "text"
 ) -> DataFrame:
@@ -109,8 +122,10 @@ def find_leaks(
 
     A question counts as held when ``LEAST_WINDOWS`` of its windows (all of them, if it
     has fewer) occur in the document with consistent placeholders, or as many windows
-    without any placeholder. ``n_windows`` of ``question_windows`` were found;
-    ``reparameterised`` tells whether a value was replaced.
+    without any placeholder. A document may hold several copies with different values;
+    each is consistent in itself. ``n_windows`` of ``question_windows`` were found in the
+    fullest copy; ``reparameterised`` tells whether a value was replaced there. Of equally
+    full copies, one without replaced values counts.
 
     Texts that are null or of fewer words than a window match nothing, and so do rows
     with a null key. Rows with the same key count as one document or question. Other
@@ -118,27 +133,36 @@ def find_leaks(
     """
     asked = questions.select(F.col(question_key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     asked = saved(_windows(asked).dropDuplicates(["id", "place", "window"]))
-    sizes = asked.groupBy("id").agg(F.countDistinct("window").alias("question_windows"))
+    sizes = asked.groupBy("id").agg(
+        F.countDistinct("window").alias("question_windows"), F.ceil((F.max("place") + WINDOW) / 3).alias("third")
+    )
     asked = asked.join(sizes, "id").select(
-        F.col("id").alias("question"), "question_windows", "window", F.col("slots").alias("asked")
+        F.col("id").alias("question"), "question_windows", "third", "window",
+        F.col("place").alias("asked_place"), F.col("slots").alias("asked"),
     )
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     found = join_small(_windows(texts, filter_of(asked, "window")), asked, ["window"], "id")
+    found = found.withColumn("copy", F.explode(_copies(F.col("place") - F.col("asked_place"), F.col("third"))))
     pairs = F.arrays_zip("asked", "slots")
     need = F.least(F.col("question_windows"), F.lit(LEAST_WINDOWS))
-    held = found.groupBy("id", "question", "question_windows").agg(
+    matched = found.groupBy("id", "question", "question_windows", "copy").agg(
         F.countDistinct("window").alias("n_windows"),
         F.countDistinct(F.when(F.size("slots") == 0, F.col("window"))).alias("plain"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     values = F.size(F.array_distinct(F.col("pairs.asked")))
     consistent = values == F.size("pairs")
-    return held.where((F.col("plain") >= need) | consistent & (F.col("n_windows") >= need)).select(
+    held = matched.where((F.col("plain") >= need) | consistent & (F.col("n_windows") >= need))
+    unchanged = F.forall("pairs", lambda pair: pair["asked"] == pair["slots"])
+    fullest = held.groupBy("id", "question", "question_windows").agg(
+        F.max(F.struct("n_windows", unchanged.alias("unchanged"))).alias("copy")
+    )
+    return fullest.select(
         F.col("id").alias(key),
         F.col("question").alias(question_key),
-        "n_windows",
+        "copy.n_windows",
         "question_windows",
-        F.exists("pairs", lambda pair: pair["asked"] != pair["slots"]).alias("reparameterised"),
+        (~F.col("copy.unchanged")).alias("reparameterised"),
     )
 
 
