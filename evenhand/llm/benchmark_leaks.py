@@ -2,8 +2,9 @@
 
 Texts and questions become templates: words without punctuation and case, with a
 typed placeholder for each number, for each unit after a number and for each name
-(a capitalised word inside a sentence). Windows of eight template words are joined by
-hash. What stood in the placeholders is then compared: a re-parameterised question
+(a capitalised word inside a sentence). A capitalised word that opens a sentence may be
+a name or not, so windows with one have two forms: with the word itself, and with a
+placeholder. Windows of eight template words are joined by hash. What stood in the placeholders is then compared: a re-parameterised question
 replaces every value by one other value throughout, chance matches don't.
 """
 
@@ -24,6 +25,7 @@ from evenhand.sources.tables import read_table
 
 WINDOW = 8
 LEAST_WORDS = 5  # of a window that are no placeholders
+LEAST_WORDS_OPENED = 4  # the same, where sentence openings are placeholders too
 LEAST_WINDOWS = 6  # thirteen words in a row
 UNITS = (
     "mm cm m km in ft yd mi miles mile inches inch feet foot metres meters kilometres kilometers "
@@ -31,6 +33,11 @@ UNITS = (
     "s sec seconds min minutes h hours hour days day weeks months years year "
     "percent dollars dollar cents euros euro usd eur degrees mph kmh watts volts"
 ).split()
+#: Words that often open a sentence and are no names. Pronouns change with the name.
+OPENINGS = (
+    "the this that these those it there here how what when where which who why if in on at for from with by to of as "
+    "and but or so then now after before each every all some both is are was were do does did can suppose find given let"
+).split()
 
 _NUMBER, _UNIT, _NAME = (np.uint64(x) for x in (0xA1, 0xB2, 0xC3))
 _is_digit = np.zeros(256, bool)
@@ -43,13 +50,17 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[TextChunk]:
     return text_chunks(batch, blanks=is_gap)
 
 
-def _unit_hashes() -> np.ndarray:
-    batch = pa.record_batch([pa.array([" ".join(UNITS)])], ["text"])
+def _sorted_hashes(words: list[str]) -> np.ndarray:
+    batch = pa.record_batch([pa.array([" ".join(words)])], ["text"])
     return np.sort(next(_chunks(batch)).word_hashes(fold_case=True))
 
 
-def template_windows(chunk: TextChunk, units: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Windows of a chunk: hash, text, place in the text, and the chunk's words and placeholders."""
+def template_windows(chunk: TextChunk, units: np.ndarray, openings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows of a chunk in both forms: hash of the form, hash of the first form, text, first word, and the words.
+
+    Then come the placeholders of the first form, those of the second, and how many
+    windows are in the first form; the others follow them.
+    """
     words = chunk.word_hashes(fold_case=True)
     starts, ends, data = chunk.starts, chunk.ends, chunk.data
     digits = np.concatenate([[0], np.cumsum(_is_digit[data])])
@@ -62,44 +73,63 @@ def template_windows(chunk: TextChunk, units: np.ndarray) -> tuple[np.ndarray, .
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     opens[chunk.word_offsets[:-1][np.diff(chunk.word_offsets) > 0]] = True
     capital = lambda place: (data[place] >= 65) & (data[place] <= 90)
-    name = capital(starts) & (ends - starts > 1) & ~opens & ~number & ~unit
+    name = capital(starts) & (ends - starts > 1) & ~number & ~unit
     name[name] = ~capital(starts[name] + 1)
+    opening = name & opens
+    opening[opening] = ~np.isin(words[opening], openings)
+    name &= ~opens
     slot = number | unit | name
     template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
     text = np.repeat(np.arange(chunk.size), np.diff(chunk.word_offsets))
     windows = window_hashes(template, WINDOW)
-    plain = np.concatenate([[0], np.cumsum(~slot)])
-    first = np.flatnonzero(
-        (text[: len(windows)] == text[WINDOW - 1 :][: len(windows)])
-        & (plain[WINDOW:][: len(windows)] - plain[: len(windows)] >= LEAST_WORDS)
-    )
-    return windows[first], text[first], first, words, slot
+    opened = window_hashes(np.where(opening, _NAME, template), WINDOW)
+
+    def plain(slot: np.ndarray) -> np.ndarray:
+        before = np.concatenate([[0], np.cumsum(~slot)])
+        return before[WINDOW:][: len(windows)] - before[: len(windows)]
+
+    in_text = text[: len(windows)] == text[WINDOW - 1 :][: len(windows)]
+    usable = in_text & (plain(slot) >= LEAST_WORDS)
+    first = np.flatnonzero(usable)
+    words_left = plain(slot | opening)
+    second = np.flatnonzero(usable & (words_left < plain(slot)) & (words_left >= LEAST_WORDS_OPENED))
+    both = np.concatenate([first, second])
+    forms = np.concatenate([windows[first], opened[second]])
+    return forms, windows[both], text[both], both, words, slot, slot | opening, len(first)
 
 
 def _windows(texts: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """Rows (id, place, window, slots) of the template windows, or of those that pass a filter."""
+    """Rows (id, place, window, form, slots) of the template windows, or of those whose form passes a filter.
+
+    ``form`` is what windows are joined by; ``window`` is the first form, the same for both.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(only)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = _unit_hashes()
+        units, openings = _sorted_hashes(UNITS), _sorted_hashes(OPENINGS)
         for batch in batches:
             for chunk in _chunks(batch):
-                windows, text, first, words, slot = template_windows(chunk, units)
+                forms, windows, text, first, words, slot, opened, n_first = template_windows(chunk, units, openings)
+                some = np.arange(len(forms))
                 if shared.value is not None:
-                    some = passes(shared.value, windows)
-                    windows, text, first = windows[some], text[some], first[some]
-                slots = [words[i : i + WINDOW][slot[i : i + WINDOW]].view(np.int64) for i in first]
+                    some = np.flatnonzero(passes(shared.value, forms))
+                slots = [
+                    words[i : i + WINDOW][(slot if k < n_first else opened)[i : i + WINDOW]].view(np.int64)
+                    for k, i in zip(some, first[some], strict=True)
+                ]
+                text, first = text[some], first[some]
                 yield pa.record_batch(
                     [
                         batch.column("id").take(pa.array(chunk.first + text)),
                         pa.array(first - chunk.word_offsets[text]),
-                        pa.array(windows.view(np.int64)),
+                        pa.array(windows[some].view(np.int64)),
+                        pa.array(forms[some].view(np.int64)),
                         pa.array(slots, pa.list_(pa.int64())),
                     ],
-                    ["id", "place", "window", "slots"],
+                    ["id", "place", "window", "form", "slots"],
                 )
 
-    return texts.mapInArrow(rows, "id long, place long, window long, slots array<long>")
+    return texts.mapInArrow(rows, "id long, place long, window long, form long, slots array<long>")
 
 
 def _copies(shift: Column, third: Column) -> Column:
@@ -132,20 +162,23 @@ def find_leaks(
     columns are ignored. Without documents or questions the result is empty.
     """
     asked = questions.select(F.col(question_key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    asked = saved(_windows(asked).dropDuplicates(["id", "place", "window"]))
+    asked = saved(_windows(asked).dropDuplicates(["id", "place", "form"]))
     sizes = asked.groupBy("id").agg(
         F.countDistinct("window").alias("question_windows"), F.ceil((F.max("place") + WINDOW) / 3).alias("third")
     )
     asked = asked.join(sizes, "id").select(
-        F.col("id").alias("question"), "question_windows", "third", "window",
+        F.col("id").alias("question"), "question_windows", "third", "window", "form",
         F.col("place").alias("asked_place"), F.col("slots").alias("asked"),
     )
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    found = join_small(_windows(texts, filter_of(asked, "window")), asked, ["window"], "id")
+    found = join_small(_windows(texts, filter_of(asked, "form")).drop("window"), asked, ["form"], "id")
+    # Sentence openings can be inconsistent where all else fits, so the first forms also count alone.
+    forms = F.when(F.col("form") == F.col("window"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))
+    found = found.withColumn("forms", F.explode(forms))
     found = found.withColumn("copy", F.explode(_copies(F.col("place") - F.col("asked_place"), F.col("third"))))
     pairs = F.arrays_zip("asked", "slots")
     need = F.least(F.col("question_windows"), F.lit(LEAST_WINDOWS))
-    matched = found.groupBy("id", "question", "question_windows", "copy").agg(
+    matched = found.groupBy("id", "question", "question_windows", "forms", "copy").agg(
         F.countDistinct("window").alias("n_windows"),
         F.countDistinct(F.when(F.size("slots") == 0, F.col("window"))).alias("plain"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
