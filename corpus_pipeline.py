@@ -1,8 +1,8 @@
 """From raw documents to token files for training a language model.
 
 ``STAGES`` are applied in order. Each takes the documents that the one before it kept,
-works on all of them, and returns the columns of the document table; the last one
-returns what the token files hold. Between stages the documents are written as
+works on all of them, and returns the columns of the document table. The mixture adds
+the order of training, which the token files follow; the last stage returns what they hold. Between stages the documents are written as
 Parquet under the shared folder and read again, so that no stage repeats another's
 work and a lost executor costs little.
 """
@@ -21,6 +21,8 @@ from evenhand.sources.tables import read_table
 
 #: How often a small source may be repeated. All documents are kept at least once.
 MOST_EPOCHS = 1.5
+#: Blocks of the same mixture, and a random order within each.
+TRAINING_ORDER = ("mix_block", "mix_order")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,13 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of small sources, so that the shares of the sources are more even."""
-    return mix_sources(docs, most_epochs=MOST_EPOCHS).select(docs.columns)
+    """Repeat documents of small sources, so that the shares of the sources are more even, and order them in blocks."""
+    return mix_sources(docs, most_epochs=MOST_EPOCHS).select(*docs.columns, *TRAINING_ORDER)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the token files and list the place, length and checksum of every document in them."""
-    return tokenized(docs)
+    """Write the token files in the order of training and list the place, length and checksum of every document in them."""
+    return tokenized(docs, order=TRAINING_ORDER)
 
 
 STAGES = [

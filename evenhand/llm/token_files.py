@@ -1,6 +1,6 @@
-"""Token ids of a corpus in compressed shards, in key order, and the way back.
+"""Token ids of a corpus in compressed shards, in a wanted order, and the way back.
 
-Texts are dealt into key ranges. Each task encodes its texts, joins them with an end
+Texts are dealt into ranges of that order. Each task encodes its texts, joins them with an end
 id, and compresses about a million ids at a time by a pair grammar (Re-Pair). A shard
 is a row of a Parquet table: the grammar, and for every document its key and where
 its symbols end. A document can be read from its shard without expanding the others.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, product
 from string import ascii_letters
@@ -79,7 +79,7 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain ones go straight to the model where that gives the same."""
         plain = [_PLAIN.fullmatch(word) if self.by_model else None for word in words]
-        by_model = iter(self._model_ids([match for match in plain if match]))
+        by_model = iter(self._model_ids([match for match in plain if match]) if any(plain) else [])
         others = [word for word, match in zip(words, plain, strict=True) if not match]
         joined = iter(self._encode_joined(others) if others else [])
         return [next(by_model if match else joined) for match in plain]
@@ -154,12 +154,19 @@ def _shard(ids: np.ndarray, ends: np.ndarray, keys: pa.Array, offset: int, first
     ]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> None:
-    """Write the ids of all texts, each followed by the end id, as shards in key order.
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    key: str = "doc_id",
+    text: str = "text",
+    order: Sequence[str] | None = None,
+) -> None:
+    """Write the ids of all texts, each followed by the end id, as shards in the order of the columns ``order``.
 
-    ``tokenizer`` is the path of a tokenizers JSON file. A null text counts as empty.
-    Rows with equal keys stay neighbours, in no fixed order unless their texts differ;
-    null keys come first.
+    Without ``order`` that is the order of the key. ``tokenizer`` is the path of a
+    tokenizers JSON file. A null text counts as empty. Rows equal in the order stay neighbours, in no fixed order unless their texts differ;
+    nulls come first.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
@@ -190,9 +197,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
         if waiting:
             yield flush()
 
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-    written = ordered.mapInArrow(shards, SHARD_SCHEMA.partition(", ")[2])
+    rank = F.struct(*order) if order else F.col(key).cast("long")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), rank.alias("rank"))
+    ordered = rows.repartitionByRange("rank").sortWithinPartitions("rank", F.xxhash64("text"))
+    written = ordered.select("id", "text").mapInArrow(shards, SHARD_SCHEMA.partition(", ")[2])
     written.select(F.spark_partition_id().alias("part"), "*").write.parquet(folder)
 
 
@@ -236,11 +244,11 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     return shards.drop("part", "part_offset", "n_ids", "part_start").mapInArrow(documents, schema).withColumnRenamed("id", key)
 
 
-def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str | None = None, order: Sequence[str] | None = None) -> DataFrame:
     """Write ``docs`` as token files under the shared folder, and list what the files hold."""
     spark = docs.sparkSession
     folder = scratch_folder(spark, "token-files")
-    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=order)
     return read_token_files(spark, folder).drop("ids")
 
 
