@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAST_COUNT = 16
-MOST_PASSES = 4
 
 
 @dataclass
@@ -50,13 +49,13 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> Grammar:
 
     Each pass gives one new symbol to the commonest successor of every symbol, where
     the pair occurs ``LEAST_COUNT`` times or more, and replaces pairs from left to
-    right. Passes end when no such pair is left, or after ``MOST_PASSES``.
+    right. Passes end when no such pair is left, or no number for a new symbol.
     """
     narrow = first_rule < 1 << 16
     code, half = (np.uint32, 16) if narrow else (np.uint64, 32)
     symbols = ids.astype(np.uint16 if narrow else np.uint32)
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    for _ in range(MOST_PASSES):
+    while True:
         size = first_rule + len(rules)
         partner, new = _commonest_pairs(symbols.astype(code), half, size, end_id)
         new = new[: (1 << half) - 1 - size]
