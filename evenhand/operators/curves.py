@@ -134,6 +134,20 @@ def roc_points(scored: DataFrame, keys: Sequence[str], score: str = "score",
     )
 
 
+def area_under_curve(scored: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Per key, the share of pairs of a row with label 1 and one with label 0 in
+    which the former has the higher score, equal scores counting half: ``auc``,
+    null without both labels. Equal scores are counted first, and each then needs
+    only the number of rows with label 0 below it."""
+    keys = list(keys)
+    counts = saved_counts(scored, keys, score, label)
+    sums = counts.groupBy(*keys).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n_neg"))
+    cum = running_totals(counts, keys, score, ["neg"]).join(sums, keys, "inner")
+    won = F.col("pos") * (F.col("n_neg") - F.col("cum_neg") + F.col("neg") / 2)
+    pairs = F.first("p").cast("double") * F.first("n_neg")
+    return cum.groupBy(*keys).agg(F.try_divide(F.sum(won), pairs).alias("auc"))
+
+
 def threshold_for_tpr(scored: DataFrame, keys: Sequence[str], target: float, score: str = "score",
                       label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per key with rows: the largest distinct score t whose rule ``score >= t``

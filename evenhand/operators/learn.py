@@ -52,11 +52,9 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
                    fn: Callable[[pd.DataFrame], np.ndarray], fan_in: int = 64) -> np.ndarray:
     """Sum of ``fn(batch)`` (a vector of ``size``) over all rows of ``df``.
 
-    A tree reduction in two DataFrame stages: each task adds up its batches
-    into one vector, the task vectors are summed in at most ``fan_in`` groups
-    by a grouped pandas step (skipped when there are no more than ``fan_in``
-    partitions), and the driver adds the last ``fan_in`` vectors, received
-    through Arrow.
+    A tree reduction: each task adds up its batches into one vector, grouped
+    pandas steps add up ``fan_in`` vectors at a time until no more than
+    ``fan_in`` are left, and the driver adds those, received through Arrow.
     What reaches the driver is bounded by ``fan_in * size`` numbers whatever
     the number of rows or partitions."""
     cols = list(columns)
@@ -72,12 +70,17 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
             yield pd.DataFrame({"v": [acc]})
 
     def add_up(pdf):
-        return pd.DataFrame({"v": [np.sum(np.stack(pdf["v"].to_numpy()), axis=0)]})
+        return pd.DataFrame({"g": [pdf["g"].iloc[0]], "v": [np.sum(np.stack(pdf["v"].to_numpy()), axis=0)]})
 
     parts = df.select(*cols).mapInPandas(per_partition, "v array<double>")
-    if df.rdd.getNumPartitions() > fan_in:
-        grouped = parts.withColumn("g", F.pmod(F.spark_partition_id(), F.lit(fan_in))).groupBy("g")
-        parts = grouped.applyInPandas(add_up, "v array<double>")
+    count = df.rdd.getNumPartitions()
+    if count > fan_in:
+        parts = parts.withColumn("g", F.spark_partition_id())
+        while count > fan_in:
+            count = -(-count // fan_in)
+            grouped = parts.withColumn("g", F.floor(F.col("g") / fan_in).cast("int")).groupBy("g")
+            parts = grouped.applyInPandas(add_up, "g int, v array<double>")
+        parts = parts.select("v")
     # Arrow transfer: the task vectors arrive as one flat buffer, not as
     # pickled rows (about half the time per pass for long vectors).
     partial = parts.toArrow().column("v").combine_chunks()
@@ -365,6 +368,42 @@ def train_networks(df: DataFrame, x_col: str, y_col: str, a_col: str | None, wei
     return [(net, (adv if with_adv else None)) for net, adv, with_adv in zip(nets, advs, adversaries)]
 
 
+def descend_networks(df: DataFrame, start: Network, adversaries: Sequence[bool], steps: int, rate: float,
+                     alpha: float = 0.1) -> list[Network]:
+    """Plain gradient descent from given start weights, one network per entry of
+    ``adversaries``, on the columns ``x`` (features), ``y`` (label) and ``a`` (group).
+
+    Every step is one job over all rows, and network and adversary move at once. With
+    g the gradient of the network's mean log loss and h that of the adversary's by the
+    same parameters, the network follows g without its part along h, less ``alpha`` h."""
+    size = start.flat().size
+    nets = [Network(start.w1, start.b1, start.w2, start.b2) for _ in adversaries]
+    advs = [np.array([0.0, 0.0, 0.0, 0.0, 1.0]) for _ in adversaries]
+    ends = np.cumsum([1 + size + (size + 6 if with_adv else 0) for with_adv in adversaries])
+    df = training_rows(df.select("x", "y", "a"))
+    n = max(df.count(), 1)
+    for _ in range(steps):
+        def fn(pdf):
+            x = np.stack(pdf["x"].to_numpy())
+            y, a = pdf["y"].to_numpy(dtype=float), pdf["a"].to_numpy(dtype=float)
+            return np.concatenate([_network_grads(net, adv, x, y, a, np.ones(len(x)), with_adv)
+                                   for net, adv, with_adv in zip(nets, advs, adversaries)])
+
+        sums = partition_sums(df, ["x", "y", "a"], int(ends[-1]), fn) / n
+        for j, found in enumerate(np.split(sums, ends[:-1])):
+            step = found[1:1 + size]
+            if adversaries[j]:
+                h = found[2 + size:2 + 2 * size]
+                if np.any(h):
+                    step = step - (step @ h) / (h @ h) * h - alpha * h
+                advs[j] = advs[j] - rate * found[2 + 2 * size:]
+            moved = Network(start.w1, start.b1, start.w2, start.b2)
+            moved.set_flat(nets[j].flat() - rate * step)
+            nets[j] = moved
+    df.unpersist()
+    return nets
+
+
 def network_probability(net: Network, x_col: str):
     """A pandas UDF column: the network's probability for each feature array."""
     from pyspark.sql.functions import pandas_udf
