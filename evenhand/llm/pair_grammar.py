@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAST_COUNT = 16
+#: Places with rare pairs are sorted out once the others are less than this share.
+FEW_RARE = 0.5
 
 
 @dataclass
@@ -50,23 +52,34 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> Grammar:
     Each pass gives one new symbol to the commonest successor of every symbol, where
     the pair occurs ``LEAST_COUNT`` times or more, and replaces pairs from left to
     right. Passes end when no such pair is left, or no number for a new symbol.
+
+    A pair of earlier symbols only gets rarer. So a place whose pair was too rare is
+    not counted again before one of its two symbols is replaced.
     """
     narrow = first_rule < 1 << 16
     code, half = (np.uint32, 16) if narrow else (np.uint64, 32)
     symbols = ids.astype(np.uint16 if narrow else np.uint32)
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
+    counted = (symbols != end_id)[:-1] & (symbols != end_id)[1:]
     while True:
         size = first_rule + len(rules)
-        partner, new = _commonest_pairs(symbols.astype(code), half, size, end_id)
+        places = np.flatnonzero(counted)
+        left, right = symbols[places], symbols[1:][places]
+        pairs = left.astype(code) << code(half) | right
+        common, n_common, new = _commonest_pairs(pairs, half)
         new = new[: (1 << half) - 1 - size]
         if not len(new):
             break
-        rule = np.zeros(size, symbols.dtype)
-        rule[new[:, 0]] = np.arange(size, size + len(new))
-        partner[rule == 0] = end_id
+        if n_common < FEW_RARE * len(pairs):
+            still = common[np.minimum(np.searchsorted(common, pairs), len(common) - 1)] == pairs
+            counted[places[~still]] = False
+            places, left, right = places[still], left[still], right[still]
+
+        rule, partner = np.zeros(size, symbols.dtype), np.full(size, end_id, symbols.dtype)
+        rule[new[:, 0]], partner[new[:, 0]] = np.arange(size, size + len(new)), new[:, 1]
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, _lengths(new, first_rule, lengths)])
 
-        match = np.flatnonzero((partner[symbols[:-1]] == symbols[1:]) & (symbols[1:] != end_id))
+        match = places[partner[left] == right]
         joined = np.concatenate([[False], np.diff(match) == 1])  # overlaps the match before
         place = np.arange(len(match))
         match = match[(place - np.maximum.accumulate(np.where(joined, 0, place))) % 2 == 0]
@@ -74,24 +87,26 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> Grammar:
         keep = np.ones(len(symbols), bool)
         keep[match + 1] = False
         symbols = symbols[keep]
+        counted = np.append(counted, False)[keep][:-1]
+        changed = match - np.arange(len(match))
+        changed = np.concatenate([changed, changed - 1])
+        changed = changed[(changed >= 0) & (changed < len(counted))]
+        counted[changed] = (symbols[changed] != end_id) & (symbols[changed + 1] != end_id)
     return Grammar(first_rule, rules, lengths, symbols)
 
 
-def _commonest_pairs(symbols: np.ndarray, half: int, size: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest successor of each symbol, as a table and as rows of pairs, the commonest pair first."""
-    pairs = np.sort(symbols[:-1] << symbols.dtype.type(half) | symbols[1:])
+def _commonest_pairs(pairs: np.ndarray, half: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """All common pairs in order, at how many places they are, and the commonest one of each first
+    symbol as rows, the commonest pair first."""
+    pairs = np.sort(pairs)
     edges = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]])[: len(pairs) + 1])
     counts = np.diff(edges)
-    common = np.flatnonzero(counts >= LEAST_COUNT)
-    pairs, counts = pairs[edges[common]], counts[common]
-    left, right = (pairs >> half).astype(np.int64), (pairs & ((1 << half) - 1)).astype(np.int64)
-    inside = (left != end_id) & (right != end_id)
-    order = np.argsort(-counts[inside], kind="stable")
-    left, right = left[inside][order], right[inside][order]
+    frequent = np.flatnonzero(counts >= LEAST_COUNT)
+    common, counts = pairs[edges[frequent]], counts[frequent]
+    order = np.argsort(-counts, kind="stable")
+    left, right = (common[order] >> half).astype(np.int64), (common[order] & ((1 << half) - 1)).astype(np.int64)
     first = np.sort(np.unique(left, return_index=True)[1])
-    partner = np.full(size, end_id, np.uint16 if half == 16 else np.uint32)
-    partner[left[first]] = right[first]
-    return partner, np.stack([left[first], right[first]], axis=1).astype(np.uint32)
+    return common, int(counts.sum()), np.stack([left[first], right[first]], axis=1).astype(np.uint32)
 
 
 def _lengths(pairs: np.ndarray, first_rule: int, lengths: np.ndarray) -> np.ndarray:
