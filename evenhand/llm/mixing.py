@@ -104,20 +104,21 @@ def mix_sources(
     kind = docs.schema[source].dataType.simpleString()
     plan = docs.sparkSession.createDataFrame(plan, f"mix_source {kind}, times double, before array<double>")
 
-    low, high = F.get("before", slice_number), F.get("before", slice_number + 1)
-    done = low + (high - low) * (place * SLICES - slice_number)  # share of the source's tokens before this row
+    number = F.floor(F.col("place") * SLICES)
+    low, high = F.get("before", number), F.get("before", number + 1)
+    done = low + (high - low) * (F.col("place") * SLICES - number)  # share of the source's tokens before this row
     last = F.greatest(F.lit(0), F.ceil(F.col("times") - done) - 1).cast("int")
-    mixed = (
-        docs.select(*kept)
-        .join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("mix_source")))
-        .select(*kept, "times", done.alias("mix_done"), F.explode(F.sequence(F.lit(0), last)).alias("mix_epoch"))
+    # The rows travel as one column, so that none of theirs clashes with those of the plan.
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("source"), place.alias("place"))
+    mixed = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source"))).select(
+        "row", "times", done.alias("mix_done"), F.explode(F.sequence(F.lit(0), last)).alias("mix_epoch")
     )
     block = F.floor((F.col("mix_epoch") + F.col("mix_done")) / F.col("times") * blocks)
     return mixed.select(
-        *kept,
+        "row.*",
         "mix_epoch",
         F.least(block, F.lit(blocks - 1)).alias("mix_block"),
-        F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col("mix_epoch")).alias("mix_order"),
+        F.xxhash64(F.lit(seed + 1), F.col("row")[key], F.col("row")[text], F.col("mix_epoch")).alias("mix_order"),
     )
 
 
