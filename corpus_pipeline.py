@@ -2,16 +2,18 @@
 
 ``STAGES`` are applied in order. Each takes the documents that the one before it kept,
 works on all of them, and returns the columns of the document table. The mixture adds
-the order of training, which the token files follow; the last stage returns what they hold. Between stages the documents are written as
-Parquet under the shared folder and read again, so that no stage repeats another's
-work and a lost executor costs little.
+the order of training, which the token files follow; the last stage returns what they hold.
+Between stages the documents are written as Parquet under the shared folder and read again,
+so that no stage repeats another's work and a lost executor costs little.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenhand.llm.benchmark_leaks import find_leaks
+from evenhand.llm.graphs import saved
 from evenhand.llm.languages import fit_languages, held_out, identify_languages
 from evenhand.llm.mixing import mix_sources
 from evenhand.llm.similar_documents import similar_documents
@@ -25,25 +27,35 @@ MOST_EPOCHS = 1.5
 TRAINING_ORDER = ("mix_block", "mix_order")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row in ``_row``, since ids may repeat or be missing.
+
+    They are saved, so that a row keeps its number.
+    """
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents without letters and those that no language model accepts."""
+    """Leave out documents without letters and those that no language model accepts.
+
+    Without any labelled text there is nothing to learn a language from, and all documents stay.
+    """
     models = fit_languages(docs.where(~held_out()))
-    return identify_languages(docs, models).where("accepted").select(docs.columns)
+    return docs if models is None else identify_languages(docs, models).where("accepted").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    A document without an id can't be told from others like it and stays.
-    """
-    dropped = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near duplicates."""
+    rows = _numbered(docs)
+    dropped = similar_documents(rows, "_row").where("_row <> component_id").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, also with other values in it."""
-    leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = find_leaks(rows, read_table(spark, root, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
