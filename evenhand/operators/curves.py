@@ -6,9 +6,8 @@ Exact curves (ROC at every distinct score, the threshold reaching a target
 rate) need running totals of label counts in descending score order within a
 key such as ``(model_id, priv)``. A window partitioned by that key alone would
 put a whole group, possibly a third of the table, into one task, so
-``running_totals`` uses a two-level prefix sum: rows are cut into score buckets
-per key at approximate quantiles, bucket totals are accumulated over the small
-bucket table, and the window runs only inside each ``(key, bucket)``.
+``running_totals`` sorts the rows over range partitions, adds up each partition
+by itself, and adds what the partitions before it hold.
 
 Grid curves (a fixed list of thresholds) never need a window: each row is
 placed by a log-depth comparison tree at the number of grid points below its
@@ -18,58 +17,77 @@ every grid point are sums over at most ``len(grid) + 1`` buckets per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from evenhand.functions import count_at_or_below, count_below
 from evenhand.operators.joins import MAX_BROADCAST_ROWS, join_small
 from evenhand.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
-
-
-def _bucket_of(bounds: Column, size: int, x: Column, lo: int, hi: int) -> Column:
-    """Number of the ``size`` sorted ``bounds`` strictly below ``x`` (a CASE tree)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x > bounds[mid], _bucket_of(bounds, size, x, mid + 1, hi)).otherwise(
-        _bucket_of(bounds, size, x, lo, mid))
+def _with_local_totals(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Rows sorted within their partitions, with ``_in_<v>``: the sum of ``v`` over the
+    rows of the same key up to this one, within the partition."""
+    keys, values = list(keys), list(values)
+    fractional = (T.FloatType, T.DoubleType)
+    kinds = [T.DoubleType() if isinstance(rows.schema[v].dataType, fractional) else T.LongType() for v in values]
+    schema = T.StructType([*rows.schema.fields, *[T.StructField(f"_in_{v}", k) for v, k in zip(values, kinds)]])
+    types = [np.float64 if isinstance(k, T.DoubleType) else np.int64 for k in kinds]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = None, [0] * len(values)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = np.zeros(batch.num_rows, bool)
+            for key in keys:
+                codes = batch.column(key).dictionary_encode().indices.to_numpy()
+                new[1:] |= codes[1:] != codes[:-1]
+            first = [batch.column(key)[0].as_py() for key in keys]
+            carried = carried if first == last else [0] * len(values)
+            starts = np.concatenate([[0], np.flatnonzero(new)])
+            lengths = np.diff(np.append(starts, batch.num_rows))
+            sums = []
+            for k, (value, kind) in enumerate(zip(values, types)):
+                value = batch.column(value).fill_null(0).to_numpy(zero_copy_only=False).astype(kind)
+                total = np.cumsum(value)
+                before = (total - value)[starts]
+                before[0] -= carried[k]
+                sums.append(total - np.repeat(before, lengths))
+            last, carried = [batch.column(key)[-1].as_py() for key in keys], [s[-1] for s in sums]
+            yield pa.record_batch([*batch.columns, *map(pa.array, sums)], schema.fieldNames())
+
+    return rows.mapInArrow(add, schema)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
-                   buckets: int = DEFAULT_BUCKETS, tiebreak: Sequence[str] = ()) -> DataFrame:
+                   buckets: int | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same key whose ``order``
     is at or above this row's. ``order`` must be distinct within a key (aggregate
     to distinct values first), unless ``tiebreak`` columns make ``(order,
-    *tiebreak)`` distinct: equal ``order`` values share a bucket, so the window
-    inside it settles their order.
+    *tiebreak)`` distinct. Rows with a null key are left out.
 
-    The key's rows are split at ``buckets - 1`` approximate quantiles of
-    ``order``; the bucket table (keys x buckets rows) carries the offsets, and the
-    window inside a bucket holds about ``1 / buckets`` of the key's rows.
-    """
+    The rows are sorted over range partitions (``buckets`` of them, or as many as
+    the session shuffles into), so a key with most of the rows is spread over most
+    tasks. Each task adds up its own part; what the parts before it hold comes from
+    a table with a row for every key and part. The input is read once."""
     keys = list(keys)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order), probs, 10_000).alias("_bounds"))
-    placed = df.join(bounds, keys, "inner").withColumn(
-        "_bucket", _bucket_of(F.col("_bounds"), len(probs), F.col(order), 0, len(probs))
-    ).drop("_bounds")
-
-    totals = placed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    above = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket", *[
-        F.coalesce(F.sum(f"_tot_{v}").over(above), F.lit(0)).alias(f"_off_{v}") for v in values])
-
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(
-        F.col(order).desc(), *[F.col(t).desc() for t in tiebreak]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = placed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
-    out = local.join(offsets, [*keys, "_bucket"], "inner")
+    place = [*map(F.col, keys), F.col(order).desc(), *[F.col(t).desc() for t in tiebreak]]
+    ranges = df.dropna(subset=keys).repartitionByRange(*([buckets] if buckets else []), *place)
+    local = _with_local_totals(ranges.sortWithinPartitions(*place), keys, values)
+    checkpoint_root(df.sparkSession)
+    # Range bounds are sampled anew in each run, so the parts have to be kept.
+    local = local.withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    parts = local.groupBy(*keys, "_part").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*keys, "_part", *[
+        F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values])
+    out = join_small(local, offsets, [*keys, "_part"], salt_by=order)
     return out.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}") for v in values],
@@ -118,7 +136,7 @@ def saved_counts(scored: DataFrame, keys: Sequence[str], score: str = "score",
 
 
 def roc_points(scored: DataFrame, keys: Sequence[str], score: str = "score",
-               label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               label: str = "label", buckets: int | None = None) -> DataFrame:
     """Every ROC point per key: for each distinct score t, tp and fp of the rule
     ``score >= t``, with tpr and fpr, plus the key's positives ``p`` and negatives
     ``n_neg``. Keys lacking either label give no rows; no point is thinned or added."""
@@ -149,7 +167,7 @@ def area_under_curve(scored: DataFrame, keys: Sequence[str], score: str = "score
 
 
 def threshold_for_tpr(scored: DataFrame, keys: Sequence[str], target: float, score: str = "score",
-                      label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      label: str = "label", buckets: int | None = None) -> DataFrame:
     """Per key with rows: the largest distinct score t whose rule ``score >= t``
     reaches a true positive rate of at least ``target``, and that rate. Both are
     null when no score reaches it or the key has no positive row."""

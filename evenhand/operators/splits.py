@@ -45,11 +45,11 @@ def hash_split(df: DataFrame, key: str, seed: int, fractions: Sequence[tuple[str
 
 
 def stratified_split(df: DataFrame, key: str, strata: str, test_fraction: float, seed: int,
-                     buckets: int = 64) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exactly round(test_fraction * n_s)
     test rows in each stratum s: the rows of largest id hash, ties by id.
 
-    The rank of a row's hash inside its stratum comes from the two-level running
+    The rank of a row's hash inside its stratum comes from the running
     totals of ``curves``, so a stratum holding half the table is still ranked by
     many tasks; only rows sharing one hash value meet in one window."""
     h = df.withColumn("_h", id_hash(key, seed))
