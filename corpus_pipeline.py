@@ -28,11 +28,16 @@ TRAINING_ORDER = ("mix_block", "mix_order")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row in ``_row``, since ids may repeat or be missing.
+    """The documents with a number for each row in ``_row``: the id, where it is the only one.
 
-    They are saved, so that a row keeps its number.
+    Rows with repeated, missing or negative ids get negative numbers. These rows are saved, so
+    that they keep their numbers.
     """
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    repeated = saved(docs.groupBy("doc_id").count().where("count > 1 and doc_id >= 0").select("doc_id"))
+    has_id = docs.where("doc_id >= 0")
+    single = has_id.join(repeated, "doc_id", "left_anti").select(*docs.columns, F.col("doc_id").cast("long").alias("_row"))
+    others = docs.where("doc_id is null or doc_id < 0").union(has_id.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    return single.union(saved(others.withColumn("_row", -1 - F.monotonically_increasing_id())))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,7 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first row of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: the one with the smallest number."""
     rows = _numbered(docs)
     dropped = similar_documents(rows, "_row").where("_row <> component_id").select("_row")
     return rows.join(dropped, "_row", "left_anti").select(docs.columns)
