@@ -22,6 +22,7 @@ from evenhand.functions import income_label, norm, ratio
 from evenhand.operators import learn
 from evenhand.operators import metrics as m
 from evenhand.operators.encode import fit_vocabulary
+from evenhand.operators.reweighing import fit_reweighing
 from evenhand.sources import read_table
 
 CENSUS_NUMERIC = ("age", "educational_num", "hours_per_week", "capital_gain", "capital_loss")
@@ -74,10 +75,16 @@ def fit_logistic(train: DataFrame, features: Sequence[str], c: float = LOGISTIC_
     return lr.fit(_assemble(train, features))
 
 
-def logistic_regression(spark: SparkSession, root: str, weight: str | None = None) -> DataFrame:
-    """Coefficients of the C = 100 logistic model on train census rows."""
+def logistic_regression(spark: SparkSession, root: str, reweighed: bool = False) -> DataFrame:
+    """Coefficients of the C = 100 logistic model on train census rows, on request
+    with the rows reweighed so that label and sex are independent; people in neither
+    group keep the weight 1."""
     design, names = census_design(spark, root)
-    model = fit_logistic(design.filter(F.col("source") == "train"), names, weight=weight)
+    train, weight = design.filter(F.col("source") == "train").withColumn("w", F.lit(1.0)), None
+    if reweighed:
+        factor = fit_reweighing(train.filter(F.col("priv").isNotNull()), "priv", "label", "w").factor()
+        train, weight = train.withColumn("w", F.coalesce(factor, F.lit(1.0))), "w"
+    model = fit_logistic(train, names, weight=weight)
     rows = [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]
     rows.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -267,8 +274,14 @@ def _network_report(scored: DataFrame) -> DataFrame:
 
 
 def plain_network(spark: SparkSession, root: str) -> DataFrame:
-    """The network without an adversary: accuracy and fairness per source."""
-    _, _, scored = fit_income_network(spark, root, adversary=False)
+    """The network without an adversary on the census features: accuracy and fairness per source."""
+    design, names = census_design(spark, root)
+    scaled = _scaled_inputs(design, names, design.filter(F.col("source") == "train"))
+    rows = scaled.select("source", F.array(*names).alias("xs"), F.col("label").alias("y"), F.col("priv").alias("a"),
+                         F.lit(1.0).alias("w"))
+    net, _ = learn.train_network(rows.filter(F.col("source") == "train"), "xs", "y", None, "w", len(names),
+                                 hidden=NETWORK_HIDDEN, steps=NETWORK_STEPS, seed=SEED)
+    scored = rows.withColumn("prediction", (learn.network_probability(net, "xs") > 0.5).cast("int"))
     return _network_report(scored).withColumn("model", F.lit("plain"))
 
 

@@ -22,6 +22,7 @@ from evenhand.operators.joins import join_small
 from evenhand.operators.reweighing import fit_reweighing
 from evenhand.operators.splits import hash_split, stratified_split
 from evenhand.plans import models as md
+from evenhand.plans.searches import classification_rows
 from evenhand.plans.threshold_reports import best_grid_point, predict_with_group_thresholds, sweep_balanced_accuracy
 from evenhand.sources import read_table
 
@@ -224,24 +225,23 @@ def group_threshold_job(spark: SparkSession, root: str, target: float = 0.79) ->
 
 
 def _report_rows(pred: DataFrame, mode: str) -> DataFrame:
-    """Overall classification report (race 'all') and rates per race."""
-    overall = m.confusion_counts(pred, group=None)
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    precision, recall = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
-    f1 = ratio_or_zero(F.lit(2.0) * precision * recall, precision + recall)
+    """Classification report of all rows (race 'all'; a row for each class and average)
+    and the scores of class 1 with the rates per race."""
     r = m.rates_from_long()
-    all_row = overall.select(F.lit("all").alias("race"), m.n().alias("n"), m.accuracy().alias("accuracy"),
-                             precision.alias("precision"), recall.alias("recall"), f1.alias("f1"),
-                             r["selection_rate"].alias("selection_rate"), r["fpr"].alias("fpr"),
-                             r["tpr"].alias("tpr"))
+    counts = m.confusion_counts(pred, group=None).select("tp", "fp", "tn", "fn", m.accuracy(), *r.values()).first()
+    parts = [(part, *scores) for part, scores in classification_rows(*counts[:4]).items() if part != "accuracy"]
+    report = pred.sparkSession.createDataFrame(
+        [("all", part, n, counts[4], precision, recall, f1, *counts[5:]) for part, precision, recall, f1, n in parts],
+        "race string, part string, n bigint, accuracy double, precision double, recall double, f1 double, "
+        "selection_rate double, fpr double, tpr double")
     per = m.group_counts(pred, ["race"])
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     precision, recall = ratio_or_zero(tp, tp + fp), ratio_or_zero(tp, tp + fn)
     f1 = ratio_or_zero(F.lit(2.0) * precision * recall, precision + recall)
-    race_rows = per.select("race", "n", m.accuracy().alias("accuracy"), precision.alias("precision"),
+    race_rows = per.select("race", F.lit("1").alias("part"), "n", m.accuracy().alias("accuracy"), precision.alias("precision"),
                            recall.alias("recall"), f1.alias("f1"), r["selection_rate"].alias("selection_rate"),
                            r["fpr"].alias("fpr"), r["tpr"].alias("tpr"))
-    return all_row.unionByName(race_rows).withColumn("mode", F.lit(mode))
+    return report.unionByName(race_rows).withColumn("mode", F.lit(mode))
 
 
 THRESHOLD_MODEL = 700023
@@ -261,7 +261,7 @@ def classifier_audit(spark: SparkSession, root: str) -> DataFrame:
     grouped = predict_with_group_thresholds(test.withColumn("model_id", F.lit(THRESHOLD_MODEL).cast("bigint")),
                                             maps, "race")
     return _report_rows(plain, "plain").unionByName(_report_rows(grouped, "group_thresholds")).select(
-        "mode", "race", "n", "accuracy", "precision", "recall", "f1", "selection_rate", "fpr", "tpr")
+        "mode", "race", "part", "n", "accuracy", "precision", "recall", "f1", "selection_rate", "fpr", "tpr")
 
 
 # ---------------------------------------------------------------- three classifiers on the encoded rows

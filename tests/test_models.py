@@ -181,3 +181,35 @@ def test_array_newton_squared_hinge_reaches_the_minimum(spark):
     # Its margin column agrees with NumPy.
     got = np.array([r["m"] for r in df.select(learn.linear_margin("x", beta).alias("m")).collect()])
     np.testing.assert_allclose(got, xs @ beta, rtol=1e-9, atol=1e-9)
+
+
+def test_reweighed_logistic_reaches_the_minimum(spark, root):
+    design, names = md.census_design(spark, root)
+    rows = design.filter(F.col("source") == "train").select(*names, "label", "priv").toPandas()
+    y, priv, w = rows["label"].to_numpy(float), rows["priv"].to_numpy(float), np.ones(len(rows))
+    known = ~np.isnan(priv)
+    for g in (0, 1):
+        for label in (0, 1):
+            cell = (priv == g) & (y == label)
+            w[cell] = (priv == g).sum() * (known & (y == label)).sum() / (known.sum() * cell.sum())
+    x = rows[names].to_numpy(float)
+    mu, sd = x.mean(0), x.std(0)
+    sd[sd == 0] = 1
+    xs = np.hstack([(x - mu) / sd, np.ones((len(x), 1))])
+    pen = np.append(1 / sd ** 2, 0)
+
+    def gh(b):
+        p = 1 / (1 + np.exp(-(xs @ b)))
+        return pen * b + 100 * xs.T @ (w * (p - y)), np.diag(pen) + 100 * (xs.T * (w * p * (1 - p))) @ xs
+
+    bs = _newton(gh, np.zeros(xs.shape[1]))
+    best = np.append(bs[:-1] / sd, bs[-1] - np.sum(bs[:-1] * mu / sd))
+    got = {r["feature"]: r["coefficient"] for r in md.logistic_regression(spark, root, reweighed=True).collect()}
+    np.testing.assert_allclose([got[n] for n in [*names, "intercept"]], best, rtol=1e-2, atol=1e-3)
+
+
+def test_plain_network_beats_the_larger_class(spark, root):
+    rows = {r["source"]: r for r in md.plain_network(spark, root).collect()}
+    design, _ = md.census_design(spark, root)
+    share = design.filter(F.col("source") == "train").agg(F.avg("label")).first()[0]
+    assert rows["train"]["accuracy"] > max(share, 1 - share)
