@@ -1,19 +1,19 @@
 """Quality filtering by weak supervision: rules vote, expectation-maximisation weighs them.
 
-Each rule calls a document good, bad or abstains. How often each rule says what
-about good and about bad documents is estimated without labels, from the counts
-of all vote patterns. The posterior probability of being good then decides,
-instead of a demand that every rule be passed. A few plain limits (too short,
-too repetitive) hold before any vote.
+Each rule calls a document good, bad or abstains. How often each rule is right about
+good and about bad documents is estimated without labels, from how the votes of
+different rules agree. The posterior probability of being good then decides, instead
+of a demand that every rule be passed. An abstention says nothing about a document. A
+few plain limits (too short, too repetitive) hold before any vote.
 
 Everything is an expression on the text column: no shuffle of texts, no Python.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +21,28 @@ from evenhand.llm.graphs import saved
 from evenhand.sources.tables import read_table
 
 WINDOW = 5
-MOST_STEPS = 50
+MOST_STEPS = 500
 TOLERANCE = 1e-6
+#: Before any vote is counted, a rule is taken to have been right in 8 votes of 10.
+RIGHT_BEFORE, VOTES_BEFORE = 8, 10
+
+#: A word of letters, with the usual marks around it.
+_PLAIN_WORD = r"(?<!\S)[\"'(]?\p{L}[\p{L}'\u2019-]*[.,;:!?\"')]*(?!\S)"
+_SENTENCE_END = r"[.!?][\"')]*(?!\S)"
+
+#: Patterns whose matches are counted in the whole text.
+_COUNTED = {"n_capital_words": "[A-Z][A-Z]+", "n_plain_words": _PLAIN_WORD, "n_sentences": _SENTENCE_END}
 
 #: Per rule: the measure, and the conditions under which it votes bad and good.
 RULES = {
-    "length": ("n_words", "{0} < 10", "{0} >= 20"),
-    "word_length": ("word_chars / nullif(n_words, 0)", "{0} < 2 or {0} > 15", "{0} between 3 and 12"),
+    "length": ("n_words", "{0} < 50", "{0} >= 100"),
+    "word_length": ("word_chars / nullif(n_words, 0)", "{0} < 3 or {0} > 10", "{0} between 4 and 8"),
     "symbols": ("n_symbols / nullif(n_words, 0)", "{0} > 0.1", "{0} < 0.03"),
+    "plain_words": ("n_plain_words / nullif(n_words, 0)", "{0} < 0.8", "{0} > 0.9"),
+    "sentences": ("n_words / (n_sentences + 1)", "{0} > 40", "{0} between 4 and 30"),
     "shouting": ("n_capital_words / nullif(n_words, 0)", "{0} > 0.3", "{0} < 0.1"),
     "repeated_lines": ("n_dup_lines / nullif(n_lines, 0)", "{0} > 0.3", "{0} < 0.1"),
-    "repeated_words": ("n_repeat_words / nullif(n_words, 0)", "{0} > 0.2", "{0} < 0.1"),
-    "variety": ("n_different_windows / nullif(n_words - 4, 0)", "{0} < 0.5", "{0} > 0.8"),
+    "repeated_words": ("n_repeat_words / nullif(n_words, 0)", "{0} > 0.1", "{0} < 0.05"),
 }
 
 
@@ -77,7 +87,6 @@ def measures(text: Column) -> Column:
             lambda windows: F.struct(
                 F.size(words).cast("long").alias("n_words"),
                 F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                F.size(F.array_distinct(windows)).cast("long").alias("n_different_windows"),
                 _repeated_words(windows).cast("long").alias("n_repeat_words"),
             ),
         )
@@ -93,7 +102,7 @@ def measures(text: Column) -> Column:
         let(_words(text), of_words).alias("words"),
         let(lines, of_lines).alias("lines"),
         (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("[A-Z][A-Z]+")).cast("long").alias("n_capital_words"),
+        *[F.regexp_count(text, F.lit(pattern)).cast("long").alias(name) for name, pattern in _COUNTED.items()],
     )
 
 
@@ -105,45 +114,40 @@ def _votes() -> list[Column]:
     ]
 
 
-def _posterior(prior: float, rates: dict[tuple[str, int], float]) -> Column:
+def _posterior(prior: float, accuracies: list[tuple[float, float]]) -> Column:
     """Probability of a good document given its votes, from ``fit_votes``."""
     odds = F.lit(prior / (1 - prior))
-    for name in RULES:
-        odds *= F.when(F.col(name) == -1, rates[name, -1]).when(F.col(name) == 1, rates[name, 1]).otherwise(rates[name, 0])
+    for name, (of_good, of_bad) in zip(RULES, accuracies, strict=True):
+        vote = F.col(name)
+        odds *= F.when(vote == 1, of_good / (1 - of_bad)).when(vote == -1, (1 - of_good) / of_bad).otherwise(1.0)
     return odds / (1 + odds)
 
 
-def fit_votes(patterns: dict[tuple[int, ...], int], accuracy: float = 0.9) -> tuple[float, dict[tuple[str, int], float]]:
-    """The share of good documents, and for each rule and vote P(vote | good) / P(vote | bad).
+def fit_votes(patterns: dict[tuple[int, ...], int]) -> tuple[float, list[tuple[float, float]]]:
+    """The share of good documents, and for each rule how often its votes on good and on bad ones are right.
 
-    ``patterns`` maps each vote pattern that occurs to its number of documents: at
-    most 3 to the number of rules, whatever the size of the corpus. The first guess
-    calls a document bad where any rule does; expectation-maximisation goes on from
-    there. Rules that flag different faults hardly ever agree, and then the counts
-    alone can't tell a good rule from noise: so a vote for bad is taken to be right
-    in a share of ``accuracy`` at least. Rates are smoothed by one vote each way.
+    ``patterns`` maps each vote pattern that occurs (1 good, -1 bad, 0 abstains) to its
+    number of documents: at most 3 to the number of rules, whatever the size of the
+    corpus. Expectation-maximisation starts from the majority of each pattern's votes.
+    Abstentions count neither way, and no rule is taken to be worse than chance: a
+    vote for good never speaks against a document.
     """
-    good = {votes: 0.05 if -1 in votes else 0.95 for votes in patterns}
-    before = None
+    votes = np.array([*patterns], float).reshape(len(patterns), -1)
+    n = np.array([*patterns.values()], float)
+    says_good, says_bad = votes == 1, votes == -1
+    ties = says_good.sum(1) == says_bad.sum(1)
+    good = np.where(ties, 0.5, np.where(votes.sum(1) > 0, 0.95, 0.05))
     for _ in range(MOST_STEPS):
-        total = sum(patterns.values())
-        all_good = sum(n * good[votes] for votes, n in patterns.items())
-        prior = (all_good + 1) / (total + 2)
-        rates = {}
-        for place, name in enumerate(RULES):
-            for vote in (-1, 0, 1):
-                cast = sum(n for votes, n in patterns.items() if votes[place] == vote)
-                right = sum(n * good[votes] for votes, n in patterns.items() if votes[place] == vote)
-                if vote == -1:
-                    right = min(right, cast * (1 - accuracy))
-                rates[name, vote] = ((right + 1) / (all_good + 3)) / ((cast - right + 1) / (total - all_good + 3))
-        if before is not None and abs(prior - before) < TOLERANCE:
+        prior = (n @ good + 1) / (n.sum() + 2)
+        n_good, n_bad = n * good, n * (1 - good)
+        of_good = (n_good @ says_good + RIGHT_BEFORE) / (n_good @ (says_good | says_bad) + VOTES_BEFORE)
+        of_bad = (n_bad @ says_bad + RIGHT_BEFORE) / (n_bad @ (says_good | says_bad) + VOTES_BEFORE)
+        of_good = np.maximum(of_good, 1 - of_bad)
+        odds = says_good @ np.log(of_good / (1 - of_bad)) + says_bad @ np.log((1 - of_good) / of_bad)
+        before, good = good, 1 / (1 + (1 - prior) / prior * np.exp(-odds))
+        if np.allclose(before, good, rtol=0, atol=TOLERANCE):
             break
-        before = prior
-        for votes in patterns:
-            odds = prior / (1 - prior) * math.prod(rates[rule] for rule in zip(RULES, votes, strict=True))
-            good[votes] = odds / (1 + odds)
-    return prior, rates
+    return float(prior), list(zip(of_good.tolist(), of_bad.tolist(), strict=True))
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
@@ -151,20 +155,21 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
 
     ``base_failed`` marks texts of fewer than ten words and texts of which more than
     a fifth of the words lie in repeated five-word windows. ``kept`` is false for
-    those, else whether ``posterior`` reaches ``least``. The votes are weighed on the
-    other texts only, where they matter.
+    those, else whether ``posterior`` reaches ``least`` or no rule votes for bad. The
+    votes are weighed on the other texts only, where they matter.
 
     One row per row of ``docs``, repeated rows and null keys included. A null text
     counts as empty, and so fails. Other columns are ignored. An empty table gives
     an empty result.
     """
     docs = docs.select(F.col(key).alias("id"), measures(F.coalesce(F.col(text), F.lit(""))).alias("m"))
-    docs = docs.select("id", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_capital_words").withColumn(
+    docs = docs.select("id", "m.words.*", "m.lines.*", "m.n_symbols", *[f"m.{name}" for name in _COUNTED]).withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     )
     docs = saved(docs.select("*", *_votes()))
     patterns = {tuple(row)[:-1]: row["count"] for row in docs.where("not base_failed").groupBy(*RULES).count().collect()}
-    posterior = _posterior(*fit_votes(patterns))
+    posterior = _posterior(*fit_votes(patterns)) if patterns else F.lit(None).cast("double")
+    good = (F.col("posterior") >= least) | (F.least(*RULES) >= 0)
     return docs.withColumn("posterior", posterior).select(
         F.col("id").alias(key),
         "n_words",
@@ -173,7 +178,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & (F.col("posterior") >= least)).alias("kept"),
+        (~F.col("base_failed") & good).alias("kept"),
         "posterior",
         *[F.col(name).alias(f"vote_{name}") for name in RULES],
     )
