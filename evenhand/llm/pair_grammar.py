@@ -14,6 +14,7 @@ import numpy as np
 LEAST_COUNT = 16
 #: Places with rare pairs are sorted out once the others are less than this share.
 FEW_RARE = 0.5
+SLOT_BITS = 20
 
 
 @dataclass
@@ -71,7 +72,10 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> Grammar:
         if not len(new):
             break
         if n_common < FEW_RARE * len(pairs):
-            still = common[np.minimum(np.searchsorted(common, pairs), len(common) - 1)] == pairs
+            # A rare pair that shares a slot with a common one is counted again, which changes nothing.
+            is_common = np.zeros(1 << SLOT_BITS, bool)
+            is_common[_slots(common)] = True
+            still = is_common[_slots(pairs)]
             counted[places[~still]] = False
             places, left, right = places[still], left[still], right[still]
 
@@ -95,6 +99,12 @@ def compress(ids: np.ndarray, first_rule: int, end_id: int) -> Grammar:
     return Grammar(first_rule, rules, lengths, symbols)
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A slot for each pair, spread by a multiplication that overflows."""
+    bits = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1) >> pairs.dtype.type(bits - SLOT_BITS)
+
+
 def _commonest_pairs(pairs: np.ndarray, half: int) -> tuple[np.ndarray, int, np.ndarray]:
     """All common pairs in order, at how many places they are, and the commonest one of each first
     symbol as rows, the commonest pair first."""
