@@ -35,7 +35,9 @@ def unseen_rows(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
             .withColumn("day", F.to_date("loaded_at")))
     if batch_id == 0:
         return rows
-    seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path).filter(F.col("batch") != batch_id)
+    days = [row["day"] for row in rows.select("day").distinct().collect()]
+    seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
+    seen = seen.filter((F.col("batch") != batch_id) & F.col("day").isin(days))
     return rows.join(seen.select("day", "score_id"), ["day", "score_id"], "left_anti")
 
 
