@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, product
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from evenhand.llm.pair_grammar import Grammar, compress
 from evenhand.llm.words import TextChunk, text_chunks
@@ -32,9 +34,12 @@ SHARD_IDS = 1 << 20
 END_ID = 1
 KNOWN_WORDS = 3_000_000
 _SEPARATOR = "\0"
-_MARKS = ",.;:!?"
-#: Words of ASCII letters, with at most two marks at their end.
-_PLAIN = re.compile(f"([A-Za-z]+)([{_MARKS}]{{0,2}})")
+_MARKS = "!#$%&*,.:;?"
+_ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+#: Words of Latin letters, with at most four marks at their end.
+_PLAIN = re.compile(f"([A-Za-z{_ACCENTED}]+)([{_MARKS}]{{0,4}})")
+#: Texts are encoded in pieces of about this size: fewer pieces mean fewer insertions of new words.
+PIECE_BYTES = 1 << 20
 
 SHARD_SCHEMA = (
     "part int, part_offset long, n_ids long, first_rule int, rules binary, lengths binary, "
@@ -53,9 +58,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self._ids(_SEPARATOR)
         self.by_word = self._ids("a b\n c") == self._ids("a") + self._ids("b") + self._ids("c")
-        marks = ["", *_MARKS, *map("".join, product(_MARKS, repeat=2))]
-        self.marks = {mark: self._ids(mark) for mark in marks}
-        probes = [word + mark for word in ("a", "Aqueducts", "zzxqj", ascii_letters) for mark in marks]
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        pairs = [zip(letter.encode(), level.pre_tokenize_str(letter)[0][0]) for letter in ascii_letters + _ACCENTED]
+        characters = dict(chain.from_iterable(pairs)) | {ord(" "): " "}
+        self.characters = "".join(characters.get(byte, "\ufffd") for byte in range(256))
+        self.marks: dict[str, list[int]] = {}
+        marks = ["", *_MARKS, *map("".join, product(_MARKS, repeat=2)), *[4 * mark for mark in _MARKS]]
+        probes = [word + mark for word in ("a", "Aqueducts", "zzxqj", ascii_letters, _ACCENTED) for mark in marks]
         self.by_model = self._model_ids([*map(_PLAIN.fullmatch, probes)]) == [self._ids(word) for word in probes]
         self._forget()
 
@@ -63,10 +72,16 @@ class WordEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _model_ids(self, words: list[re.Match]) -> list[list[int]]:
-        """The ids of plain words, which need no splitting but for the marks at their end."""
+        """The ids of plain words, which need no splitting but for the marks at their end.
+
+        The model knows each byte by a character.
+        """
         normalizer, model = self.tokenizer.normalizer, self.tokenizer.model
         joined = " ".join(word[1] for word in words)
-        letters = (normalizer.normalize_str(joined) if normalizer else joined).split(" ")
+        joined = normalizer.normalize_str(joined) if normalizer else joined
+        letters = charmap_decode(joined.encode(), "strict", self.characters)[0].split(" ")
+        for mark in {word[2] for word in words} - self.marks.keys():
+            self.marks[mark] = self._ids(mark)
         return [
             [token.id for token in model.tokenize(part)] + self.marks[word[2]]
             for part, word in zip(letters, words, strict=True)
@@ -94,15 +109,18 @@ class WordEncoder:
         return [self._ids(word) for word in words]
 
     def _learn(self, chunk: TextChunk, hashes: np.ndarray, places: np.ndarray) -> None:
-        data, starts, ends = chunk.data.tobytes(), chunk.starts[places], chunk.ends[places]
+        data, starts, ends = chunk.data.tobytes(), chunk.starts[places].tolist(), chunk.ends[places].tolist()
         words = [data[a:b].decode() for a, b in zip(starts, ends, strict=True)]
-        ids = [word for low in range(0, len(words), 1000) for word in self._encode_words(words[low : low + 1000])]
-        counts = np.array([len(word) for word in ids])
+        counts, ids = np.zeros(len(words), np.int64), [self.ids]
+        for low in range(0, len(words), 1000):
+            some = self._encode_words(words[low : low + 1000])
+            counts[low : low + 1000] = [len(word) for word in some]
+            ids.append(np.fromiter(chain.from_iterable(some), np.uint32))
         places = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, places, hashes)
         self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
         self.counts = np.insert(self.counts, places, counts)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))])
+        self.ids = np.concatenate(ids)
 
     def _is_known(self, words: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -187,7 +205,7 @@ def write_token_files(
             return pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
-            for chunk in text_chunks(batch):
+            for chunk in text_chunks(batch, limit=PIECE_BYTES):
                 ids, ends = encoder.encode(chunk)
                 waiting.append((ids, ends, batch.column("id").slice(chunk.first, chunk.size)))
                 size += len(ids)
