@@ -34,8 +34,25 @@ class Grammar:
         return out
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids behind the symbols from ``start`` to ``stop``."""
-        symbols = self.symbols[start:stop].astype(np.int64)
+        """The ids behind the symbols from ``start`` to ``stop``.
+
+        Each rule among them is expanded once, and copied to its places.
+        """
+        part = Grammar(self.first_rule, self.rules, self.lengths, self.symbols[start:stop])
+        sizes = part.sizes()
+        out = np.repeat(part.symbols.astype(np.uint32), sizes)
+        is_rule = part.symbols >= self.first_rule
+        used, which = np.unique(part.symbols[is_rule], return_inverse=True)
+        if len(used):
+            lengths = self.lengths[used - self.first_rule].astype(np.int64)
+            sources, places = (np.cumsum(lengths) - lengths)[which], (np.cumsum(sizes) - sizes)[is_rule]
+            inside = np.flatnonzero(np.repeat(is_rule, sizes))
+            out[inside] = self._unfold(used)[inside + np.repeat(sources - places, sizes[is_rule])]
+        return out
+
+    def _unfold(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids behind ``symbols``, replacing all rules by their pairs until none is left."""
+        symbols = symbols.astype(np.int64)
         while len(symbols) and symbols.max() >= self.first_rule:
             is_rule = symbols >= self.first_rule
             places = np.cumsum(is_rule + 1) - is_rule - 1

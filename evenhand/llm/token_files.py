@@ -222,11 +222,12 @@ def write_token_files(
     written.select(F.spark_partition_id().alias("part"), "*").write.parquet(folder)
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """A row per document of the shards in ``folder``: the key, ``start``, ``n_tokens``, ``ids`` and ``ids_crc32``.
 
     ``start`` is the number of ids of all documents before it, ``n_tokens`` counts the
     end id too, and the checksum is that of the ids as little-endian 32-bit numbers.
+    With ``with_ids=False`` the column ``ids`` is left out.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(folder)
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row for each task that wrote
@@ -243,22 +244,21 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
                     np.frombuffer(row["lengths"], np.uint32),
                     np.frombuffer(row["symbols"], f"<u{row['symbol_bytes']}"),
                 )
-                ids = grammar.expand().astype("<u4")
+                ids = grammar.expand().astype("<u4", copy=False)
                 ends = np.cumsum(grammar.sizes())[np.array(row["ends"]) - 1]
                 bounds = np.concatenate([[0], ends])
                 crcs = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-                yield pa.record_batch(
-                    [
-                        pa.array(row["keys"], pa.int64()),
-                        pa.array(row["start"] + bounds[:-1]),
-                        pa.array(np.diff(bounds)),
-                        pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32)),
-                        pa.array(crcs, pa.int64()),
-                    ],
-                    ["id", "start", "n_tokens", "ids", "ids_crc32"],
-                )
-
-    schema = "id long, start long, n_tokens long, ids array<int>, ids_crc32 long"
+                columns = {
+                    "id": pa.array(row["keys"], pa.int64()),
+                    "start": pa.array(row["start"] + bounds[:-1]),
+                    "n_tokens": pa.array(np.diff(bounds)),
+                    "ids_crc32": pa.array(crcs, pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+                yield pa.record_batch(columns)
+
+    schema = "id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return shards.drop("part", "part_offset", "n_ids", "part_start").mapInArrow(documents, schema).withColumnRenamed("id", key)
 
 
@@ -267,7 +267,7 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None, order: Sequence[str
     spark = docs.sparkSession
     folder = scratch_folder(spark, "token-files")
     write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order=order)
-    return read_token_files(spark, folder).drop("ids")
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
