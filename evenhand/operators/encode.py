@@ -1,9 +1,10 @@
 """Recoding, bucketing, one-hot encoding and group tagging of record columns.
 
-All of these are projections: a ``Column`` per output, built from literal maps
+Most of these are projections: a ``Column`` per output, built from literal maps
 or from a fitted vocabulary, so they run inside whole-stage codegen without a
-shuffle. Fitting a vocabulary is one distributed ``distinct`` whose small
-result (the levels) is kept as model state, the way Spark ML encoders do.
+shuffle. Fitting a vocabulary is one distributed ``distinct``. A model's columns need
+its levels as state (``fit_vocabulary``), the way Spark ML encoders keep them; indicators
+as rows join the levels as a table of any size (``indicator_rows``).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions import norm
+from evenhand.operators.joins import join_small
 
 # Credit personal-status codes by sex: A92 and A95 are female, A91, A93 and A94 male.
 CREDIT_MALE_CODES = ("A91", "A93", "A94")
@@ -78,16 +80,33 @@ def indicator_columns(c: Column | str, names: Mapping[str, str]) -> list[Column]
 
 # ---------------------------------------------------------------- one-hot with a fitted vocabulary
 
+def level_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct non-null values of each column, verbatim: ``column_name``, ``level``."""
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns]
+    return df.select(F.inline(F.array(*entries))).filter(F.col("level").isNotNull()).distinct()
+
+
+def indicator_rows(df: DataFrame, keep: Sequence[str], levels: DataFrame, prefix: Mapping[str, str]) -> DataFrame:
+    """A row (``feature``, ``value``) for every row of ``df`` and every level of the columns in ``prefix``.
+
+    The feature is named prefix + level; its value is 1 where the column equals the level,
+    else 0, also for null. ``levels`` is a ``level_table``; the first column of ``keep`` spreads
+    the rows where it is too large to be broadcast."""
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("_prefix"), F.col(c).cast("string").alias("_value"))
+               for c, p in prefix.items()]
+    rows = df.select(*keep, F.inline(F.array(*entries)))
+    return join_small(rows, levels, ["column_name"], salt_by=keep[0]).select(
+        *keep, F.concat("_prefix", "level").alias("feature"),
+        F.coalesce((F.col("_value") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
+
+
 def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each column, verbatim.
 
     One distributed aggregation over all columns; only the levels come back.
-    A column with more than ``MAX_LEVELS`` levels is not categorical and fails
+    A column with more than ``MAX_LEVELS`` levels can't be a set of model columns and fails
     the fit rather than being truncated."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level"))
-        for c in columns])).alias("_e")).select("_e.*")
-    levels = long.filter(F.col("level").isNotNull()).distinct()
+    levels = level_table(df, columns)
     counts = {r["column_name"]: r["n"] for r in levels.groupBy("column_name").count()
               .withColumnRenamed("count", "n").collect()}
     too_many = [c for c, n in counts.items() if n > MAX_LEVELS]

@@ -1,8 +1,10 @@
-"""Support vector machines with a Gaussian kernel, many of them at once.
+"""Support vector machines with a Gaussian kernel.
 
 The kernel ``exp(-gamma |x - x'|^2)`` is approximated on landmark rows (Nyström's method), which
-turns each machine into a linear one. A machine is fitted on a bounded sample that the caller
-takes, so every fit fits one task; the fits are dealt over the cluster. Scoring covers all rows.
+turns each machine into a linear one. ``LandmarkFeatures`` gives its features for every row of a
+table, so that one machine can be fitted on all of them. ``fit_machines`` fits many machines at
+once, each on a bounded sample that the caller takes, so every fit fits one task; the fits are
+dealt over the cluster. Scoring covers all rows.
 """
 
 from __future__ import annotations
@@ -12,13 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from evenhand.operators.learn import feature_matrix
 from evenhand.operators.linear_fits import Fit, fit_arrays
 
 LANDMARKS = 256
 #: Directions of the landmarks' kernel with a smaller share of the largest eigenvalue are left out.
 LEAST_EIGENVALUE = 1e-8
+#: The landmarks of a table are chosen from this many of its rows.
+LANDMARK_SAMPLE = 8192
 
 
 def kernel(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -35,6 +42,49 @@ def choose_landmarks(x: np.ndarray, counts: np.ndarray, most: int = LANDMARKS) -
     return rows[np.concatenate([order[: most // 2], others])[:most]]
 
 
+def kernel_directions(landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """Turns the kernels of a row with the landmarks into features whose products are the kernel."""
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks, gamma))
+    some = values > LEAST_EIGENVALUE * values[-1]
+    return vectors[:, some] / np.sqrt(values[some])
+
+
+def sample_landmarks(df: DataFrame, inputs: Sequence[str], key: str, most: int = LANDMARKS) -> np.ndarray:
+    """At most ``most`` different rows of ``inputs``, from a sample drawn by a hash of ``key``."""
+    sample = df.select(*inputs, F.xxhash64(key).alias("_draw")).orderBy("_draw").limit(LANDMARK_SAMPLE).toPandas()
+    x = feature_matrix(sample, inputs)
+    return choose_landmarks(x, np.ones(len(x)), most)
+
+
+@dataclass(frozen=True)
+class LandmarkFeatures:
+    """Features whose products are close to the kernel, for every row of a table."""
+
+    landmarks: np.ndarray
+    turn: np.ndarray
+    gamma: float
+
+    @staticmethod
+    def of(landmarks: np.ndarray, gamma: float) -> LandmarkFeatures:
+        return LandmarkFeatures(landmarks, kernel_directions(landmarks, gamma), gamma)
+
+    @property
+    def width(self) -> int:
+        return self.turn.shape[1]
+
+    def transform(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str], out: str = "features") -> DataFrame:
+        """The columns ``keep``, and the features of ``inputs`` as the array ``out``."""
+        inputs, keep = list(inputs), list(keep)
+        schema = T.StructType([*[df.schema[name] for name in keep], T.StructField(out, T.ArrayType(T.DoubleType()))])
+
+        def features(batches):
+            for batch in batches:
+                found = kernel(feature_matrix(batch, inputs), self.landmarks, self.gamma) @ self.turn
+                yield batch[keep].assign(**{out: list(found)})
+
+        return df.select(*keep, *[name for name in inputs if name not in keep]).mapInPandas(features, schema)
+
+
 @dataclass(frozen=True)
 class KernelMachine:
     """The margin of a row is the sum of its kernels with the landmarks times ``weights``, plus ``intercept``."""
@@ -46,9 +96,7 @@ class KernelMachine:
 
 def fit_machine(x: np.ndarray, y: np.ndarray, w: np.ndarray, landmarks: np.ndarray, gamma: float, c: float) -> list[KernelMachine]:
     """A hinge-loss machine for every weighting (column of ``w``)."""
-    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks, gamma))
-    some = values > LEAST_EIGENVALUE * values[-1]
-    turn = vectors[:, some] / np.sqrt(values[some])
+    turn = kernel_directions(landmarks, gamma)
     points = fit_arrays(kernel(x, landmarks, gamma) @ turn, y, w, [Fit("hinge", c, k) for k in range(w.shape[1])])
     return [KernelMachine(gamma, turn @ point[:-1], float(point[-1])) for point in points]
 

@@ -89,7 +89,7 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
     return np.asarray(partial.flatten(), dtype=float).reshape(len(partial), size).sum(axis=0)
 
 
-def _matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
+def feature_matrix(pdf: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
     return pdf[list(features)].to_numpy(dtype=float)
 
 
@@ -144,7 +144,7 @@ def fit_squared_hinge(df: DataFrame, features: Sequence[str], label: str, c: flo
         size = 1 + (p + 1) + ((p + 1) ** 2 if with_hessian else 0)
 
         def fn(pdf):
-            x = np.hstack([(_matrix(pdf, features) - mean) / sd, np.ones((len(pdf), 1))])
+            x = np.hstack([(feature_matrix(pdf, features) - mean) / sd, np.ones((len(pdf), 1))])
             y = 2.0 * pdf[label].to_numpy(dtype=float) - 1.0
             slack = 1.0 - y * (x @ beta)
             act = slack > 0
@@ -187,39 +187,6 @@ def fit_squared_hinge(df: DataFrame, features: Sequence[str], label: str, c: flo
     return LinearModel(features, w, b, it, f_old)
 
 
-# ---------------------------------------------------------------- random Fourier features
-
-@dataclass(frozen=True)
-class RandomFourierFeatures:
-    """``z(x) = sqrt(2 / D) cos(x W + b)`` with W ~ N(0, 2 gamma), b ~ U[0, 2 pi),
-    so ``z(x) . z(x')`` approximates ``exp(-gamma ||x - x'||^2)``."""
-
-    w: np.ndarray
-    b: np.ndarray
-
-    @staticmethod
-    def draw(n_inputs: int, n_features: int, gamma: float, seed: int) -> RandomFourierFeatures:
-        rng = np.random.default_rng(seed)
-        return RandomFourierFeatures(rng.normal(0.0, np.sqrt(2.0 * gamma), (n_inputs, n_features)),
-                                     rng.uniform(0.0, 2.0 * np.pi, n_features))
-
-    def transform(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str], out: str = "features") -> DataFrame:
-        """``keep`` columns plus ``out``, an array of the D random features."""
-        inputs, keep = list(inputs), list(keep)
-        w, b = self.w, self.b
-        scale = np.sqrt(2.0 / w.shape[1])
-        schema = T.StructType([df.schema[k] for k in keep] + [T.StructField(out, T.ArrayType(T.DoubleType()))])
-
-        def fn(batches):
-            for pdf in batches:
-                z = scale * np.cos(_matrix(pdf, inputs) @ w + b)
-                res = pdf[keep].copy()
-                res[out] = list(z)
-                yield res
-
-        return df.select(*keep, *[c for c in inputs if c not in keep]).mapInPandas(fn, schema)
-
-
 # ---------------------------------------------------------------- one-hidden-layer network
 
 @dataclass

@@ -238,12 +238,12 @@ def prepare_recidivism(spark: SparkSession, root: str) -> DataFrame:
     """Long features per case: the four counts, then one indicator per level of
     sex, race and charge degree seen in the table; the label is violent recidivism."""
     cases = read_table(spark, root, "recidivism_cases")
-    vocab = enc.fit_vocabulary(cases, ["sex", "race", "c_charge_degree"])
+    prefix = {"sex": "", "race": "", "c_charge_degree": "c_charge_degree_"}
+    cases = cases.withColumn("label", F.col("is_violent_recid"))
     counts = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("value"))
               for c in RECIDIVISM_COUNTS]
-    indicators = enc.one_hot_entries(vocab, prefix={"sex": "", "race": "", "c_charge_degree": "c_charge_degree_"})
-    entries = F.concat(F.array(*counts), indicators)
-    return cases.select("case_id", F.col("is_violent_recid").alias("label"), F.inline(entries)).select(
+    indicators = enc.indicator_rows(cases, ["case_id", "label"], enc.level_table(cases, list(prefix)), prefix)
+    return cases.select("case_id", "label", F.inline(F.array(*counts))).unionByName(indicators).select(
         "case_id", "feature", "value", "label")
 
 
@@ -333,8 +333,8 @@ ONE_HOT_COLUMNS = ("workclass", "occupation")
 def one_hot(spark: SparkSession, root: str, columns: Sequence[str] = ONE_HOT_COLUMNS) -> DataFrame:
     """Workclass and occupation as 0/1 indicators over the training-row levels."""
     census = read_table(spark, root, "census_income")
-    vocab = enc.fit_vocabulary(census.filter(F.col("source") == "train"), list(columns))
-    return census.select("person_id", F.inline(enc.one_hot_entries(vocab)))
+    levels = enc.level_table(census.filter(F.col("source") == "train"), columns)
+    return enc.indicator_rows(census, ["person_id"], levels, {name: f"{name}_" for name in columns})
 
 
 ONE_HOT_SQL = """

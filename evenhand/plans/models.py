@@ -1,8 +1,7 @@
 """Model jobs: fitting, scoring and comparing classifiers on the record tables.
 
-Logistic regression and the hinge-loss SVM on random features use Spark ML
-estimators; the squared-hinge linear SVM and the networks use the distributed
-full-batch optimizers of ``operators.learn``. Sklearn-style ``C`` values are
+Logistic regression uses the Spark ML estimator; the squared-hinge SVMs and the
+networks use the distributed full-batch optimizers of ``operators.learn``. Sklearn-style ``C`` values are
 turned into Spark's ``regParam`` as ``1 / (C * total weight)``, since Spark
 averages the loss over the weight where ``C`` multiplies its sum.
 """
@@ -22,6 +21,7 @@ from evenhand.functions import income_label, norm, ratio
 from evenhand.operators import learn
 from evenhand.operators import metrics as m
 from evenhand.operators.encode import fit_vocabulary
+from evenhand.operators.kernel_fits import LandmarkFeatures, sample_landmarks
 from evenhand.operators.reweighing import fit_reweighing
 from evenhand.sources import read_table
 
@@ -29,7 +29,7 @@ CENSUS_NUMERIC = ("age", "educational_num", "hours_per_week", "capital_gain", "c
 LOGISTIC_C = 100.0
 SVM_C = 1.0
 RBF_GAMMA = 0.1
-RANDOM_FEATURES = 300
+RBF_LANDMARKS = 300
 SEED = 42
 
 
@@ -114,34 +114,34 @@ def _scaled_inputs(design: DataFrame, names: Sequence[str], fit_on: DataFrame) -
 
 @dataclass(frozen=True)
 class RbfSvm:
-    """A linear SVM on random Fourier features: the feature map and the
+    """A linear SVM on landmark features: the feature map and the
     coefficients on its outputs (intercept last)."""
 
-    rff: learn.RandomFourierFeatures
+    features: LandmarkFeatures
     beta: np.ndarray
 
     def predict(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
         """``keep`` columns and the 0/1 ``prediction`` (margin above 0)."""
-        z = self.rff.transform(df, inputs, keep)
+        z = self.features.transform(df, inputs, keep)
         return z.select(*keep, (learn.linear_margin("features", self.beta) > 0).cast("int").alias("prediction"))
 
 
 def fit_rbf_svm(train: DataFrame, inputs: Sequence[str], keep: Sequence[str], gamma: float = RBF_GAMMA,
-                c: float = SVM_C, n_features: int = RANDOM_FEATURES, seed: int = SEED,
-                label: str = "label") -> RbfSvm:
-    """Squared-hinge SVM on random Fourier features approximating the RBF kernel
-    (the loss of the linear SVM and the grid search), fitted by Newton passes."""
-    rff = learn.RandomFourierFeatures.draw(len(inputs), n_features, gamma, seed)
+                c: float = SVM_C, n_landmarks: int = RBF_LANDMARKS, label: str = "label") -> RbfSvm:
+    """Squared-hinge SVM on all rows of ``train``, fitted by Newton passes (the loss of
+    the linear SVM and the grid search). The RBF kernel is approximated on landmark
+    rows, drawn by the first column of ``keep``."""
     base = learn.training_rows(train.select(*inputs, *[k for k in keep if k not in inputs]))
-    z = rff.transform(base, inputs, keep)
-    beta = learn.fit_array_newton(z, "features", label, c, "squared_hinge", n_features)
+    features = LandmarkFeatures.of(sample_landmarks(base, inputs, keep[0], n_landmarks), gamma)
+    z = features.transform(base, inputs, keep)
+    beta = learn.fit_array_newton(z, "features", label, c, "squared_hinge", features.width)
     base.unpersist()
-    return RbfSvm(rff, beta)
+    return RbfSvm(features, beta)
 
 
 def rbf_svm(spark: SparkSession, root: str) -> DataFrame:
-    """Train and test accuracy of the RBF SVM (gamma 0.1, C 1) approximated with
-    random Fourier features over standardized census features."""
+    """Train and test accuracy of the RBF SVM (gamma 0.1, C 1) over standardized
+    census features, its kernel approximated on landmark rows."""
     design, names = census_design(spark, root)
     train_rows = design.filter(F.col("source") == "train")
     scaled = _scaled_inputs(design, names, train_rows)
@@ -151,7 +151,7 @@ def rbf_svm(spark: SparkSession, root: str) -> DataFrame:
     return pred.groupBy("source").agg(
         F.count(F.lit(1)).alias("n"),
         ratio(F.count_if(F.col("prediction") == F.col("label")), F.count(F.lit(1))).alias("accuracy"),
-        F.lit(RANDOM_FEATURES).alias("random_features"))
+        F.lit(len(model.features.landmarks)).alias("landmarks"))
 
 
 # ---------------------------------------------------------------- scoring with given weights

@@ -18,6 +18,7 @@ from evenhand.operators import curves, learn
 from evenhand.operators import metrics as m
 from evenhand.operators.audit import latest_per_key
 from evenhand.operators.encode import credit_sex, fit_vocabulary, one_hot_entries
+from evenhand.operators.kernel_fits import LandmarkFeatures, sample_landmarks
 from evenhand.operators.joins import join_small
 from evenhand.operators.reweighing import fit_reweighing
 from evenhand.operators.splits import hash_split, stratified_split
@@ -305,7 +306,7 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
 GRID_C = (1e-3, 1e-2, 0.1, 1.0, 10.0, 100.0, 1000.0)
 GRID_GAMMA = (1e-3, 1e-2, 0.1, 1.0, 10.0, 100.0, 1000.0)
 FOLDS = 3
-GRID_FEATURES = 100
+GRID_LANDMARKS = 100
 GRID_ITERATIONS = 20
 
 
@@ -327,8 +328,8 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     training rows.
 
     Features are standardized by training statistics. The SVMs minimize the
-    squared hinge loss; the RBF kernel is approximated by random Fourier
-    features, one draw per gamma. Folds are a seeded hash of the case id. All
+    squared hinge loss; the RBF kernel is approximated on the same landmark
+    rows for every gamma. Folds are a seeded hash of the case id. All
     (fold, C) fits of one feature set share each optimizer pass, so the grid
     costs a few dozen Spark jobs per feature set."""
     design, names = recidivism_design(spark, root)
@@ -340,30 +341,30 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     keep = ["case_id", "label", "split", "fold"]
     sets = [("linear_svm", None, "squared_hinge"), ("logistic", None, "logistic")] + [
         ("rbf_svm", g, "squared_hinge") for g in GRID_GAMMA]
+    landmarks = sample_landmarks(scaled.filter(F.col("split") == "train"), names, "case_id", GRID_LANDMARKS)
+
+    def feature_set(gamma: float | None) -> tuple[DataFrame, int]:
+        if gamma is None:
+            return scaled.select(*keep, F.array(*[F.col(n) for n in names]).alias("features")), len(names)
+        features = LandmarkFeatures.of(landmarks, gamma)
+        return features.transform(scaled, names, keep), features.width
+
     results = []
     for algo, gamma, kind in sets:
-        if gamma is None:
-            data = scaled.select(*keep, F.array(*[F.col(n) for n in names]).alias("features"))
-            width = len(names)
-        else:
-            rff = learn.RandomFourierFeatures.draw(len(names), GRID_FEATURES, gamma, SEED)
-            data = rff.transform(scaled, names, keep)
-            width = GRID_FEATURES
-        data = data.persist()
-        train = data.filter(F.col("split") == "train")
+        data, width = feature_set(gamma)
+        train = data.filter(F.col("split") == "train").persist()
         fits = learn.fit_linear_grid(train, "features", "label", "fold", FOLDS, GRID_C, kind, width,
                                      GRID_ITERATIONS)
         acc = learn.held_out_accuracy(train, "features", "label", "fold", fits, kind)
         for c in GRID_C:
             scores = [acc[(f, c)] for f in range(FOLDS)]
-            results.append([algo, c, gamma, float(np.mean(scores)), float(2 * np.std(scores)), fits[(-1, c)], data])
+            results.append([algo, c, gamma, float(np.mean(scores)), float(2 * np.std(scores)), fits[(-1, c)]])
+        train.unpersist()
     order = sorted(range(len(results)), key=lambda j: (-results[j][3], j))
     best = results[order[0]]
-    test_acc = _test_accuracy(best[6].filter(F.col("split") == "test"), best[5])
+    test_acc = _test_accuracy(feature_set(best[2])[0].filter(F.col("split") == "test"), best[5])
     rows = [(r[0], r[1], r[2], r[3], r[4], order.index(j) + 1, j == order[0], test_acc if j == order[0] else None)
             for j, r in enumerate(results)]
-    for r in results:
-        r[6].unpersist()
     scaled.unpersist()
     return spark.createDataFrame(rows, "algorithm string, C double, gamma double, mean_accuracy double, "
                                        "two_std double, rank int, best boolean, test_accuracy double")

@@ -85,6 +85,22 @@ def test_given_weights_match_sql(spark, root, duck, job, sql):
     assert_same_rows(spark_rows(df, cols), duck_rows(duck, sql, cols), key=[0])
 
 
+def test_kernel_machine_learns_what_no_line_can(spark):
+    """Points made up for the test: inside a circle or outside."""
+    rng = np.random.default_rng(0)
+    points = rng.uniform(-2, 2, (3000, 2))
+    rows = [(k, float(x), float(y), int(x * x + y * y < 2.5)) for k, (x, y) in enumerate(points)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, label int")
+    train, test = df.filter("id < 2000"), df.filter("id >= 2000")
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    line = learn.fit_squared_hinge(train, ["x", "y"], "label", 1.0)
+    by_line = test.withColumn("prediction", (line.margin() > 0).cast("int")).agg(F.avg(right)).first()[0]
+    for gamma in (0.1, 10.0):
+        machine = md.fit_rbf_svm(train, ["x", "y"], ["id", "label"], gamma)
+        by_kernel = machine.predict(test, ["x", "y"], ["id", "label"]).agg(F.avg(right)).first()[0]
+        assert by_kernel > 0.95 > by_line + 0.2
+
+
 def test_network_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     net = learn.Network.init(4, 3, 1)
