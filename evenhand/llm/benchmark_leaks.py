@@ -5,7 +5,8 @@ typed placeholder for each number, for each unit after a number and for each nam
 (a capitalised word inside a sentence). A capitalised word that opens a sentence may be
 a name or not, so windows with one have two forms: with the word itself, and with a
 placeholder. Windows of eight template words are joined by hash. What stood in the placeholders is then compared: a re-parameterised question
-replaces every value by one other value throughout, chance matches don't.
+replaces every value by one other value throughout, chance matches don't. Questions
+shorter than a window say too little for that; only exact copies of them count.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ WINDOW = 8
 LEAST_WORDS = 5  # of a window that are no placeholders
 LEAST_WORDS_OPENED = 4  # the same, where sentence openings are placeholders too
 LEAST_WINDOWS = 6  # thirteen words in a row
+LEAST_QUESTION = 4  # words; shorter questions occur by chance
 UNITS = (
     "mm cm m km in ft yd mi miles mile inches inch feet foot metres meters kilometres kilometers "
     "mg g kg lb lbs oz tons grams kilograms pounds ounces ml l litres liters gallons "
@@ -145,6 +147,42 @@ def _copies(shift: Column, third: Column) -> Column:
     return F.array(copy("text", F.lit(0)), copy("exact", shift), copy("near", stretch), copy("near", stretch - 1))
 
 
+def _passages(texts: DataFrame, sizes: list[int], whole: bool = False, only: np.ndarray | None = None) -> DataFrame:
+    """Rows (id, size, passage) of all runs of so many words; with ``whole``, of texts that have just that many.
+
+    ``only`` is a filter that the passages have to pass."""
+    shared = texts.sparkSession.sparkContext.broadcast(only)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in _chunks(batch):
+                words, lengths = chunk.word_hashes(fold_case=True), np.diff(chunk.word_offsets)
+                text = np.repeat(np.arange(chunk.size), lengths)
+                for size in sizes:
+                    passages = window_hashes(words, size)
+                    first = text[: len(passages)]
+                    some = first == text[size - 1 :][: len(passages)]
+                    if whole:
+                        some &= lengths[first] == size
+                    if shared.value is not None:
+                        some &= passes(shared.value, passages)
+                    ids = batch.column("id").take(pa.array(chunk.first + first[some]))
+                    found = [ids, pa.array(np.full(len(ids), size, np.int32)), pa.array(passages[some].view(np.int64))]
+                    yield pa.record_batch(found, ["id", "size", "passage"])
+
+    return texts.mapInArrow(rows, "id long, size int, passage long")
+
+
+def _short_leaks(texts: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """Rows (id, question) of the exact copies of questions shorter than a window; None without such questions."""
+    short = saved(_passages(questions, [*range(LEAST_QUESTION, WINDOW)], whole=True).distinct())
+    sizes = [row["size"] for row in short.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    found = _passages(texts, sizes, only=filter_of(short, "passage")).distinct()
+    return join_small(found, short.withColumnRenamed("id", "question"), ["size", "passage"], "id").select("id", "question").distinct()
+
+
 def find_leaks(
     docs: DataFrame, questions: DataFrame, key: str = "doc_id", question_key: str = "item_id", text: str = "text"
 ) -> DataFrame:
@@ -157,11 +195,14 @@ def find_leaks(
     fullest copy; ``reparameterised`` tells whether a value was replaced there. Of equally
     full copies, one without replaced values counts.
 
-    Texts that are null or of fewer words than a window match nothing, and so do rows
-    with a null key. Rows with the same key count as one document or question. Other
+    A question of fewer words than a window, but at least ``LEAST_QUESTION``, counts where
+    its words occur unchanged, as one window. Questions that are null or shorter match
+    nothing, and so do rows with a null key. Rows with the same key count as one document or question. Other
     columns are ignored. Without documents or questions the result is empty.
     """
     asked = questions.select(F.col(question_key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    short = _short_leaks(texts, asked)
     asked = saved(_windows(asked).dropDuplicates(["id", "place", "form"]))
     sizes = asked.groupBy("id").agg(
         F.countDistinct("window").alias("question_windows"), F.ceil((F.max("place") + WINDOW) / 3).alias("third")
@@ -170,7 +211,6 @@ def find_leaks(
         F.col("id").alias("question"), "question_windows", "third", "window", "form",
         F.col("place").alias("asked_place"), F.col("slots").alias("asked"),
     )
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     found = join_small(_windows(texts, filter_of(asked, "form")).drop("window"), asked, ["form"], "id")
     # Sentence openings can be inconsistent where all else fits, so the first forms also count alone.
     forms = F.when(F.col("form") == F.col("window"), F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))
@@ -190,13 +230,13 @@ def find_leaks(
     fullest = held.groupBy("id", "question", "question_windows").agg(
         F.max(F.struct("n_windows", unchanged.alias("unchanged"))).alias("copy")
     )
-    return fullest.select(
-        F.col("id").alias(key),
-        F.col("question").alias(question_key),
-        "copy.n_windows",
-        "question_windows",
-        (~F.col("copy.unchanged")).alias("reparameterised"),
+    leaks = fullest.select(
+        "id", "question", "copy.n_windows", "question_windows", (~F.col("copy.unchanged")).alias("reparameterised")
     )
+    if short is not None:
+        one = F.lit(1).cast("long")
+        leaks = leaks.union(short.select("id", "question", one, one, F.lit(False)))
+    return leaks.withColumnsRenamed({"id": key, "question": question_key})
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
