@@ -133,8 +133,9 @@ def fit_rbf_svm(train: DataFrame, inputs: Sequence[str], keep: Sequence[str], ga
     rows, drawn by the first column of ``keep``."""
     base = learn.training_rows(train.select(*inputs, *[k for k in keep if k not in inputs]))
     features = LandmarkFeatures.of(sample_landmarks(base, inputs, keep[0], n_landmarks), gamma)
-    z = features.transform(base, inputs, keep)
+    z = features.transform(base, inputs, keep).persist()
     beta = learn.fit_array_newton(z, "features", label, c, "squared_hinge", features.width)
+    z.unpersist()
     base.unpersist()
     return RbfSvm(features, beta)
 
