@@ -33,10 +33,12 @@ from evenhand.llm.graphs import components, saved
 from evenhand.llm.words import TextChunk, mix, text_chunks, window_hashes
 from evenhand.sources.tables import read_table
 
+#: The sample holds this many documents, or one of ``SAMPLE_EVERY`` if that is more.
 SAMPLE_DOCS = 32768
+SAMPLE_EVERY = 8
 MOST_PAIRED = 64
 MOST_HELD = 1 << 16
-FREQUENT_SLOTS = 1 << 22
+FREQUENT_SLOTS = 1 << 23
 BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 8192
 _HASH_BITS = 51
@@ -78,21 +80,23 @@ def _set_ids(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Marks for the shingles that a bounded sample of documents repeats.
+    """Marks for the shingles that a sample of documents repeats.
 
-    Only the order of shingles depends on them, so any sample gives the same links.
+    Only the order of shingles depends on them, so any sample gives the same links. It grows with
+    the documents, so that a shingle with more than ``MOST_PAIRED`` of them is hardly ever missed.
     """
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
+    share = min(1.0, max(SAMPLE_DOCS / max(1, docs.count()), 1 / SAMPLE_EVERY))
     sample = docs.where(F.xxhash64("id", F.lit(7)).bitwiseAND((1 << 30) - 1) < int(share * (1 << 30)))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
-                yield pa.record_batch([pa.array(shingle_sets(chunk, size)[0] & (FREQUENT_SLOTS - 1))], ["slot"])
+                yield pa.record_batch([pa.array(shingle_sets(chunk, size)[0])], ["shingle"])
 
-    slots = sample.select("text").mapInArrow(shingles, "slot long").groupBy("slot").count().where("count >= 4")
+    found = sample.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count >= 4")
+    slots = found.select(F.col("shingle").bitwiseAND(FREQUENT_SLOTS - 1).alias("slot")).distinct()
     marks = np.zeros(FREQUENT_SLOTS, bool)
-    marks[slots.select("slot").toArrow().column(0).to_numpy()] = True
+    marks[slots.toArrow().column(0).to_numpy()] = True
     return marks
 
 
@@ -135,7 +139,10 @@ def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
 
     For every two sets that meet in a prefix, overlaps are counted. With c of them up to
     the places i and j of the last one, the whole overlap is at most c plus what is left
-    of either set; pairs for which that is too little are discarded.
+    of either set. It is also at most c plus what one of the two has behind its prefix: the
+    one whose prefix ends first in the common order, as all it shares before that is counted.
+    Pairs for which that is too little are discarded. Long texts that share a few shingles by
+    chance are among them, and would otherwise join ever larger groups.
 
     Where more than ``MOST_PAIRED`` sets meet in one shingle, edges to the smallest set or
     to the one before take the place of pairs: they join the same sets in one group.
@@ -186,7 +193,8 @@ def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     ordered = ordered.sortWithinPartitions("shingle", "n", "set_id")
     met = ordered.mapInArrow(meet, ", ".join(f"{name} long" for name in names)).groupBy("a", "b", "n_a", "n_b")
     met = met.agg(F.sum("met").alias("met"), F.max("i").alias("i"), F.max("j").alias("j"))
-    most = F.col("met") + F.least(F.expr("n_a - i - 1"), F.expr("n_b - j - 1"))
+    behind = F.floor((percent * F.greatest("n_a", "n_b") + 99) / 100) - 1
+    most = F.col("met") + F.least(F.expr("n_a - i - 1"), F.expr("n_b - j - 1"), behind)
     return met.where(most * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
