@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenhand.session import scratch_folder
+from evenhand.session import scratch_folder, shuffles_removed
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def saved(df: DataFrame) -> DataFrame:
     only the columns they use, and know the table's size when they choose a join.
     """
     folder = scratch_folder(df.sparkSession, "saved")
-    df.write.parquet(folder)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

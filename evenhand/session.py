@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     token = uuid.uuid4().hex[:12]
     return os.path.join(root, f"{name}-{token}") if "://" not in root else f"{root}/{name}-{token}"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Each query that runs inside removes its shuffle files at its end, not when the JVM happens to collect garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
