@@ -158,7 +158,7 @@ def score_stream_monitor(spark: SparkSession, root: str, out_dir: str | None = N
     it has consumed what is there, then return the counts table."""
     path = _out(spark, out_dir, "score-monitor")
     schema = read_table(spark, root, "model_scores").schema
-    stream = score_stream(spark, root, "model_scores*.parquet", schema)
+    stream = score_stream(spark, root, "model_scores*.parquet", schema, files_per_batch=None)
     query = start_monitor(spark, stream, read_table(spark, root, "census_income"),
                           f"{path}/counts", f"{path}/checkpoint")
     query.awaitTermination()

@@ -3,7 +3,7 @@
 The score rows are read with Structured Streaming, in whatever order their files
 arrive. Every micro-batch is compared with the score ids counted before: a repeat
 is an identical row and so carries the same load time, which limits the look-up to
-the days that the batch itself holds. The new ids and the counts of a batch are
+the days between the first and the last of the batch itself. The new ids and the counts of a batch are
 written under its batch id, and the counts table is the sum over all batches. A
 batch that is replayed after a restart replaces its own files, so that no row is
 lost or counted twice.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from evenhand.functions import gender_priv, income_label, ratio
 
 COUNTS = ("n", "tp", "fp", "tn", "fn")
+#: Files of a batch that isn't counted in files, together.
+BATCH_BYTES = 1 << 30
 SEEN_SCHEMA = "score_id BIGINT, batch BIGINT, day DATE"
 
 
@@ -35,9 +37,9 @@ def unseen_rows(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
             .withColumn("day", F.to_date("loaded_at")))
     if batch_id == 0:
         return rows
-    days = [row["day"] for row in rows.select("day").distinct().collect()]
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
     seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen_path)
-    seen = seen.filter((F.col("batch") != batch_id) & F.col("day").isin(days))
+    seen = seen.filter((F.col("batch") != batch_id) & F.col("day").between(first, last))
     return rows.join(seen.select("day", "score_id"), ["day", "score_id"], "left_anti")
 
 
@@ -61,8 +63,9 @@ def start_monitor(spark: SparkSession, scores_stream: DataFrame, census: DataFra
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = unseen_rows(batch, batch_id, seen_path).persist()
-        (rows.select("score_id", "day").write.mode("overwrite").partitionBy("day")
-         .parquet(f"{seen_path}/batch={batch_id}"))
+        # A stream's shuffles have a fixed number of partitions, most of them tiny.
+        ids = rows.select("score_id", "day").coalesce(spark.sparkContext.defaultParallelism).sortWithinPartitions("day")
+        ids.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
         counts = running_counts(counted_rows(rows, census)).drop("selection_rate")
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
         rows.unpersist()
@@ -76,8 +79,10 @@ def start_monitor(spark: SparkSession, scores_stream: DataFrame, census: DataFra
     return writer.start()
 
 
-def score_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
+def score_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int | None = 1) -> DataFrame:
     """Score files in ``folder`` whose names match the glob ``pattern``, read as
-    a stream, a few files per micro-batch in arrival order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    a stream in arrival order, a few files per micro-batch or, without their number,
+    as many as hold ``BATCH_BYTES``."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return (spark.readStream.schema(schema).option(*limit)
             .option("basePath", folder).parquet(f"{folder.rstrip('/')}/{pattern}"))

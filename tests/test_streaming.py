@@ -57,3 +57,9 @@ def test_files_in_any_order_count_every_row(spark, small_root):
     got = spark.read.parquet(f"{landing}/counts")
     con = duck_views(small_root)
     assert_same_rows(spark_rows(got, got.columns), duck_rows(con, tb.SCORE_STREAM_MONITOR_SQL, got.columns), key=[0, 1])
+
+
+def test_counted_ids_are_in_few_files(spark, small_root, tmp_path):
+    tb.score_stream_monitor(spark, small_root, str(tmp_path))
+    files = list((tmp_path / "counts-batches" / "seen").rglob("part-*.parquet"))
+    assert 0 < len(files) <= spark.sparkContext.defaultParallelism
