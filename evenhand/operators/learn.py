@@ -2,8 +2,8 @@
 
 Each iteration is one Spark job: every partition evaluates the loss, gradient
 (and, for Newton steps, Hessian) of its rows with NumPy inside
-``mapInPandas``, the per-partition sums are added up by a grouped aggregation
-over vector positions, and only the summed vector (a fixed size, independent
+``mapInPandas``, the per-partition sums are added up by grouped aggregations,
+and only the summed vector (a fixed size, independent
 of the number of rows) reaches the driver, which takes the step. This is the
 same shape as MLlib's own optimizers.
 
@@ -29,7 +29,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from evenhand.session import shuffles_removed
+
+#: Vectors of all tasks reach the driver as they are while they hold no more numbers than this.
+MOST_RECEIVED = 1 << 14
+#: Rows of a batch that are turned into matrices at once.
+BATCH_ROWS = 2048
 
 
 # ---------------------------------------------------------------- distributed sums
@@ -52,19 +58,19 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
                    fn: Callable[[pd.DataFrame], np.ndarray], fan_in: int = 64) -> np.ndarray:
     """Sum of ``fn(batch)`` (a vector of ``size``) over all rows of ``df``.
 
-    A tree reduction: each task adds up its batches into one vector, grouped
-    pandas steps add up ``fan_in`` vectors at a time until no more than
-    ``fan_in`` are left, and the driver adds those, received through Arrow.
-    What reaches the driver is bounded by ``fan_in * size`` numbers whatever
-    the number of rows or partitions."""
+    A tree reduction: each task adds up its batches into one vector, and grouped
+    sums add up ``fan_in`` vectors at a time until one is left, or few that are
+    short. What reaches the driver is one vector or ``MOST_RECEIVED`` numbers,
+    whatever the number of rows or partitions. ``fn`` gets at most ``BATCH_ROWS``
+    rows at once, so that what it makes of them stays small."""
     cols = list(columns)
 
     def per_partition(batches):
         acc = np.zeros(size)
         seen = False
         for pdf in batches:
-            if len(pdf):
-                acc += fn(pdf)
+            for first in range(0, len(pdf), BATCH_ROWS):
+                acc += fn(pdf.iloc[first:first + BATCH_ROWS])
                 seen = True
         if seen:
             yield pd.DataFrame({"v": [acc]})
@@ -72,18 +78,20 @@ def partition_sums(df: DataFrame, columns: Sequence[str], size: int,
     def add_up(pdf):
         return pd.DataFrame({"g": [pdf["g"].iloc[0]], "v": [np.sum(np.stack(pdf["v"].to_numpy()), axis=0)]})
 
-    parts = df.select(*cols).mapInPandas(per_partition, "v array<double>")
-    count = df.rdd.getNumPartitions()
-    if count > fan_in:
+    # More tasks than cores would only make more vectors.
+    count = min(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    parts = df.select(*cols).coalesce(max(1, count)).mapInPandas(per_partition, "v array<double>")
+    if count > fan_in or count * size > MOST_RECEIVED:
         parts = parts.withColumn("g", F.spark_partition_id())
-        while count > fan_in:
+        while count > 1:
             count = -(-count // fan_in)
             grouped = parts.withColumn("g", F.floor(F.col("g") / fan_in).cast("int")).groupBy("g")
             parts = grouped.applyInPandas(add_up, "g int, v array<double>")
         parts = parts.select("v")
-    # Arrow transfer: the task vectors arrive as one flat buffer, not as
-    # pickled rows (about half the time per pass for long vectors).
-    partial = parts.toArrow().column("v").combine_chunks()
+    # Arrow transfer: the vectors arrive as one flat buffer, not as pickled
+    # rows (about half the time per pass for long vectors).
+    with shuffles_removed(df.sparkSession):
+        partial = parts.toArrow().column("v").combine_chunks()
     if len(partial) == 0:
         return np.zeros(size)
     return np.asarray(partial.flatten(), dtype=float).reshape(len(partial), size).sum(axis=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from evenhand.operators import curves, learn
 from evenhand.operators.kernel_fits import choose_landmarks, fit_machines, kernel
@@ -76,6 +77,14 @@ def test_sums_over_many_partitions(spark):
     assert total.tolist() == [124750.0, 500.0]
 
 
+def test_one_long_vector_reaches_the_driver(spark, monkeypatch):
+    received, to_arrow = [], DataFrame.toArrow
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    total = learn.partition_sums(spark.range(80).repartition(40), ["id"], 20_000, lambda batch: np.full(20_000, float(len(batch))))
+    assert total.tolist() == [80.0] * 20_000
+    assert [table.num_rows for table in received] == [1]
+
+
 def test_area_under_curve_counts_ties_half(spark):
     rng = np.random.default_rng(4)
     rows = [(k % 3, float(score), int(label)) for k, (score, label) in enumerate(zip(rng.integers(0, 9, 300) / 8, rng.integers(0, 2, 300), strict=True))]
