@@ -85,6 +85,12 @@ def test_one_long_vector_reaches_the_driver(spark, monkeypatch):
     assert [table.num_rows for table in received] == [1]
 
 
+def test_sums_take_few_rows_at_once(spark):
+    df = spark.range(0, 9000, 1, 1)
+    longest = learn.partition_sums(df, ["id"], 2, lambda batch: np.array([len(batch) > 2048, len(batch)], float))
+    assert longest.tolist() == [0.0, 9000.0]
+
+
 def test_area_under_curve_counts_ties_half(spark):
     rng = np.random.default_rng(4)
     rows = [(k % 3, float(score), int(label)) for k, (score, label) in enumerate(zip(rng.integers(0, 9, 300) / 8, rng.integers(0, 2, 300), strict=True))]
