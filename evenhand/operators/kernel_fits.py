@@ -72,6 +72,10 @@ class LandmarkFeatures:
     def width(self) -> int:
         return self.turn.shape[1]
 
+    def of_rows(self, x: np.ndarray) -> np.ndarray:
+        """The features of every row of ``x``."""
+        return kernel(x, self.landmarks, self.gamma) @ self.turn
+
     def transform(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str], out: str = "features") -> DataFrame:
         """The columns ``keep``, and the features of ``inputs`` as the array ``out``."""
         inputs, keep = list(inputs), list(keep)

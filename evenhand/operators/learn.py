@@ -399,17 +399,28 @@ def network_probability(net: Network, x_col: str):
 LOSSES = ("squared_hinge", "logistic")
 
 
-def _loss_grad_hess(kind: str, x: np.ndarray, y01: np.ndarray, beta: np.ndarray):
-    """Summed loss, gradient and Hessian of one linear model over rows ``x``."""
+def _loss_grad_hess(kind: str, x: np.ndarray, y01: np.ndarray, n: np.ndarray, beta: np.ndarray):
+    """Summed loss, gradient and Hessian of one linear model over rows ``x``, each counted ``n`` times."""
     z = x @ beta
     if kind == "logistic":
         p = 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
-        loss = np.sum(np.logaddexp(0.0, z) - y01 * z)
-        return loss, x.T @ (p - y01), (x.T * (p * (1 - p))) @ x
+        root = x * np.sqrt(n * p * (1 - p))[:, None]
+        return n @ (np.logaddexp(0.0, z) - y01 * z), x.T @ (n * (p - y01)), root.T @ root
     y = 2.0 * y01 - 1.0
     slack = 1.0 - y * z
     act = slack > 0
-    return np.sum(slack[act] ** 2), -2.0 * (x[act].T @ (slack[act] * y[act])), 2.0 * (x[act].T @ x[act])
+    x, y, n, slack = x[act], y[act], n[act], slack[act]
+    root = x * np.sqrt(n)[:, None]
+    return n @ slack ** 2, -2.0 * (x.T @ (n * slack * y)), 2.0 * (root.T @ root)
+
+
+Expand = Callable[[np.ndarray], np.ndarray]
+
+
+def _design(pdf: pd.DataFrame, x_col: str, expand: Expand | None) -> np.ndarray:
+    """The rows' features, made from the stored ones by ``expand``, and a last column of ones."""
+    x = np.stack(pdf[x_col].to_numpy())
+    return np.hstack([expand(x) if expand else x, np.ones((len(pdf), 1))])
 
 
 # Newton passes of the grid stop once no candidate moves by more than this,
@@ -418,49 +429,52 @@ STEP_TOLERANCE = 1e-10
 
 
 def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds: int, cs: Sequence[float],
-                    kind: str, width: int, iters: int = 30) -> dict[tuple[int, float], np.ndarray]:
+                    kind: str, width: int, iters: int = 30, count_col: str | None = None,
+                    expand: Expand | None = None) -> dict[tuple[int, float], np.ndarray]:
     """Fit ``0.5 ||w||^2 + C * sum loss`` for every (held-out fold, C) at once,
     fold ``-1`` meaning all rows, by trust-region Newton steps.
 
     Each pass evaluates loss, gradient and Hessian of all candidates on their
     training rows in one Spark job, so the whole grid costs at most ``iters``
-    jobs rather than that many per candidate; the passes stop early once every
-    candidate's step is below ``STEP_TOLERANCE``. Returns coefficients
-    (intercept last)."""
+    jobs rather than that many per candidate; a candidate is left out of further
+    passes once its step is below ``STEP_TOLERANCE``. A row counts ``count_col``
+    times. ``expand`` makes the ``width`` features from the stored ones in each
+    pass, so that wide features are never kept. Returns coefficients (intercept
+    last)."""
     keys = [(f, c) for f in [*range(folds), -1] for c in cs]
     d = width + 1
-    k_n = len(keys)
     per = 1 + d + d * d
     beta = {k: np.zeros(d) for k in keys}
     radius = {k: 10.0 for k in keys}
     prev = {}
+    columns = [x_col, label, fold_col] + ([count_col] if count_col else [])
 
     def evaluate(current):
         def fn(pdf):
-            x = np.hstack([np.stack(pdf[x_col].to_numpy()), np.ones((len(pdf), 1))])
+            x = _design(pdf, x_col, expand)
             y = pdf[label].to_numpy(dtype=float)
+            n = pdf[count_col].to_numpy(dtype=float) if count_col else np.ones(len(pdf))
             fold = pdf[fold_col].to_numpy()
-            out = np.zeros(k_n * per)
+            out = []
             rows = {}
-            for j, (f, c) in enumerate(keys):
+            for f, c in current:
                 if f not in rows:
                     mask = fold != f if f >= 0 else np.ones(len(pdf), dtype=bool)
-                    rows = {f: (x[mask], y[mask])}
+                    rows = {f: (x[mask], y[mask], n[mask])}
                 loss, g, h = _loss_grad_hess(kind, *rows[f], current[(f, c)])
-                out[j * per:(j + 1) * per] = np.concatenate([[loss], g, h.ravel()])
-            return out
+                out += [[loss], g, h.ravel()]
+            return np.concatenate(out)
 
-        s = partition_sums(df, [x_col, label, fold_col], k_n * per, fn)
-        return {k: s[j * per:(j + 1) * per] for j, k in enumerate(keys)}
+        s = partition_sums(df, columns, len(current) * per, fn)
+        return {k: s[j * per:(j + 1) * per] for j, k in enumerate(current)}
 
     pen = np.append(np.ones(width), 0.0)
+    moving = keys
     for _ in range(iters):
-        stats = evaluate(beta)
-        new_beta = {}
-        largest_step = 0.0
-        for f, c in keys:
-            k = (f, c)
-            st = stats[k]
+        stats = evaluate({k: beta[k] for k in moving})
+        still = []
+        for k in moving:
+            c, st = k[1], stats[k]
             obj = 0.5 * np.sum(pen * beta[k] ** 2) + c * st[0]
             if k in prev and obj > prev[k][0]:
                 radius[k] /= 4.0
@@ -475,29 +489,29 @@ def fit_linear_grid(df: DataFrame, x_col: str, label: str, fold_col: str, folds:
             norm = np.linalg.norm(step)
             if norm > radius[k]:
                 step *= radius[k] / norm
-            new_beta[k] = b0 + step
-            largest_step = max(largest_step, float(np.linalg.norm(step)) / (1.0 + float(np.linalg.norm(b0))))
-        beta = new_beta
-        if largest_step < STEP_TOLERANCE:
+            beta[k] = b0 + step
+            if np.linalg.norm(step) >= STEP_TOLERANCE * (1.0 + np.linalg.norm(b0)):
+                still.append(k)
+        moving = still
+        if not moving:
             break
     stats = evaluate(beta)
     out = {}
-    for f, c in keys:
-        k = (f, c)
-        obj = 0.5 * np.sum(pen * beta[k] ** 2) + c * stats[k][0]
+    for k in keys:
+        obj = 0.5 * np.sum(pen * beta[k] ** 2) + k[1] * stats[k][0]
         out[k] = beta[k] if k not in prev or obj <= prev[k][0] else prev[k][2]
     return out
 
 
 def fit_array_newton(df: DataFrame, x_col: str, label: str, c: float, kind: str, width: int,
-                     max_iter: int = 100) -> np.ndarray:
+                     max_iter: int = 100, expand: Expand | None = None) -> np.ndarray:
     """Minimize ``0.5 ||w||^2 + c * sum loss`` (``kind`` 'logistic' or
     'squared_hinge', intercept unpenalized) over an array feature column of
     ``width`` values, with the trust-region Newton passes of ``fit_linear_grid``.
     Returns the coefficients, intercept last."""
     rows = training_rows(df.select(F.col(x_col).alias("_x"), F.col(label).cast("double").alias("_y"),
                                    F.lit(0).alias("_fold")))
-    beta = fit_linear_grid(rows, "_x", "_y", "_fold", 0, [c], kind, width, max_iter)[(-1, c)]
+    beta = fit_linear_grid(rows, "_x", "_y", "_fold", 0, [c], kind, width, max_iter, expand=expand)[(-1, c)]
     rows.unpersist()
     return beta
 
@@ -521,22 +535,22 @@ def fit_logistic_newton(df: DataFrame, features: Sequence[str], label: str, c: f
 
 
 def held_out_accuracy(df: DataFrame, x_col: str, label: str, fold_col: str, models: dict,
-                      kind: str) -> dict[tuple[int, float], float]:
+                      count_col: str, expand: Expand | None = None) -> dict[tuple[int, float], float]:
     """Accuracy of each (fold, C) model on the rows of its held-out fold."""
     keys = [k for k in models if k[0] >= 0]
     size = 2 * len(keys)
 
     def fn(pdf):
-        x = np.hstack([np.stack(pdf[x_col].to_numpy()), np.ones((len(pdf), 1))])
-        y = pdf[label].to_numpy(dtype=float)
+        x = _design(pdf, x_col, expand)
+        y, n = pdf[label].to_numpy(dtype=float), pdf[count_col].to_numpy(dtype=float)
         fold = pdf[fold_col].to_numpy()
         out = np.zeros(size)
         for j, k in enumerate(keys):
             mask = fold == k[0]
             pred = (x[mask] @ models[k] > 0).astype(float)
-            out[2 * j] = np.sum(pred == y[mask])
-            out[2 * j + 1] = np.sum(mask)
+            out[2 * j] = n[mask] @ (pred == y[mask])
+            out[2 * j + 1] = np.sum(n[mask])
         return out
 
-    s = partition_sums(df, [x_col, label, fold_col], size, fn)
+    s = partition_sums(df, [x_col, label, fold_col, count_col], size, fn)
     return {k: (s[2 * j] / s[2 * j + 1] if s[2 * j + 1] else float("nan")) for j, k in enumerate(keys)}

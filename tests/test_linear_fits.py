@@ -91,6 +91,17 @@ def test_sums_take_few_rows_at_once(spark):
     assert longest.tolist() == [0.0, 9000.0]
 
 
+def test_counted_rows_fit_like_repeated_ones(spark):
+    rng = np.random.default_rng(5)
+    rows = [(rng.normal(size=2).tolist(), int(k % 3 == 0), k % 2, k % 4 + 1) for k in range(60)]
+    counted = spark.createDataFrame(rows, "x array<double>, y int, fold int, n int")
+    repeated = counted.selectExpr("x", "y", "fold", "explode(sequence(1, n)) as k")
+    for kind in learn.LOSSES:
+        a = learn.fit_linear_grid(counted, "x", "y", "fold", 2, [0.5], kind, 2, count_col="n")
+        b = learn.fit_linear_grid(repeated, "x", "y", "fold", 2, [0.5], kind, 2)
+        assert all(np.allclose(a[k], b[k], atol=1e-7) for k in b)
+
+
 def test_area_under_curve_counts_ties_half(spark):
     rng = np.random.default_rng(4)
     rows = [(k % 3, float(score), int(label)) for k, (score, label) in enumerate(zip(rng.integers(0, 9, 300) / 8, rng.integers(0, 2, 300), strict=True))]
