@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from evenhand.operators.learn import feature_matrix
 from evenhand.operators.linear_fits import Fit, fit_arrays
@@ -51,7 +50,16 @@ def kernel_directions(landmarks: np.ndarray, gamma: float) -> np.ndarray:
 
 def sample_landmarks(df: DataFrame, inputs: Sequence[str], key: str, most: int = LANDMARKS) -> np.ndarray:
     """At most ``most`` different rows of ``inputs``, from a sample drawn by a hash of ``key``."""
-    sample = df.select(*inputs, F.xxhash64(key).alias("_draw")).orderBy("_draw").limit(LANDMARK_SAMPLE).toPandas()
+    rows = df.select(*inputs, F.xxhash64(key).alias("_draw"))
+    # Few rows beyond the sample are sorted, however many partitions there are.
+    share = 2 * LANDMARK_SAMPLE / max(1, rows.count())
+    while share < 1:
+        lowest = rows.where(F.col("_draw") < int((share - 0.5) * 2**64))
+        if lowest.count() >= LANDMARK_SAMPLE:
+            rows = lowest
+            break
+        share *= 4
+    sample = rows.orderBy("_draw").limit(LANDMARK_SAMPLE).toPandas()
     x = feature_matrix(sample, inputs)
     return choose_landmarks(x, np.ones(len(x)), most)
 
@@ -76,18 +84,6 @@ class LandmarkFeatures:
         """The features of every row of ``x``."""
         return kernel(x, self.landmarks, self.gamma) @ self.turn
 
-    def transform(self, df: DataFrame, inputs: Sequence[str], keep: Sequence[str], out: str = "features") -> DataFrame:
-        """The columns ``keep``, and the features of ``inputs`` as the array ``out``."""
-        inputs, keep = list(inputs), list(keep)
-        schema = T.StructType([*[df.schema[name] for name in keep], T.StructField(out, T.ArrayType(T.DoubleType()))])
-
-        def features(batches):
-            for batch in batches:
-                found = kernel(feature_matrix(batch, inputs), self.landmarks, self.gamma) @ self.turn
-                yield batch[keep].assign(**{out: list(found)})
-
-        return df.select(*keep, *[name for name in inputs if name not in keep]).mapInPandas(features, schema)
-
 
 @dataclass(frozen=True)
 class KernelMachine:

@@ -101,6 +101,15 @@ def test_kernel_machine_learns_what_no_line_can(spark):
         assert by_kernel > 0.95 > by_line + 0.2
 
 
+def test_kernel_features_are_never_kept(spark, monkeypatch):
+    """Points made up for the test."""
+    df = spark.createDataFrame([(k, k / 40, k % 7 / 7, int(k % 7 > 3)) for k in range(80)], "id long, x double, y double, label int")
+    kept, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.extend(self.columns) or persist(self, *level))
+    md.fit_rbf_svm(df, ["x", "y"], ["id", "label"])
+    assert kept and "features" not in kept
+
+
 def test_network_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     net = learn.Network.init(4, 3, 1)
